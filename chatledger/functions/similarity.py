@@ -29,6 +29,8 @@ from chatledger.functions.util import ColumnLike, as_col
 # Split patterns (Java regular expressions).
 ASCII_NON_WORD = r"[^A-Za-z0-9_]+"
 UNICODE_NON_WORD = r"[^\p{L}\p{M}\p{N}_]+"
+# Any two code points, line breaks included.
+TWO_CODE_POINTS = r"(?s).."
 
 SCORERS = ("word", "bigram", "unicode")
 
@@ -45,17 +47,20 @@ def word_tokens(text: ColumnLike) -> Column:
 
 def unicode_tokens(text: ColumnLike) -> Column:
     """Non-empty pieces between runs of characters outside letters, marks, digits, ``_``."""
-    pieces = F.split(normalized(text), UNICODE_NON_WORD, -1)
-    return F.filter(pieces, lambda p: p != F.lit(""))
+    return F.array_remove(F.split(normalized(text), UNICODE_NON_WORD, -1), "")
 
 
 def char_bigrams(text: ColumnLike) -> Column:
-    """All two-code-point substrings of the lower-cased text (empty if shorter than 2)."""
+    """Distinct two-code-point substrings of the lower-cased text (empty if shorter than 2).
+
+    Two non-overlapping scans -- from the first and from the second code
+    point -- together yield every overlapping pair in linear time; the regex
+    engine steps over whole code points, so emoji stay intact.
+    """
     s = normalized(text)
-    n = F.char_length(s)
-    grams = F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.substring(s, i, F.lit(2)))
-    # sequence(1, 0) would be [1, 0], so guard the short texts explicitly
-    return F.when(n >= 2, grams).otherwise(F.array().cast("array<string>"))
+    from_first = F.regexp_extract_all(s, F.lit(TWO_CODE_POINTS), 0)
+    from_second = F.regexp_extract_all(F.substring(s, 2, 2147483647), F.lit(TWO_CODE_POINTS), 0)
+    return F.array_union(from_first, from_second)
 
 
 def set_jaccard(a: Column, b: Column) -> Column:
@@ -123,15 +128,14 @@ _SQL_BODIES = {
 def _sql_bigrams(x: str) -> str:
     s = _SQL_NORM.format(x=x)
     return (
-        f"CASE WHEN char_length({s}) >= 2 "
-        f"THEN transform(sequence(1, char_length({s}) - 1), i -> substring({s}, i, 2)) "
-        f"ELSE CAST(array() AS ARRAY<STRING>) END"
+        f"array_union(regexp_extract_all({s}, '(?s)..', 0), "
+        f"regexp_extract_all(substring({s}, 2, 2147483647), '(?s)..', 0))"
     )
 
 
 def _sql_unicode(x: str) -> str:
     s = _SQL_NORM.format(x=x)
-    return f"filter(split({s}, r'[^\\p{{L}}\\p{{M}}\\p{{N}}_]+', -1), p -> p != '')"
+    return f"array_remove(split({s}, r'[^\\p{{L}}\\p{{M}}\\p{{N}}_]+', -1), '')"
 
 
 def sql_function_body(name: str) -> str:
