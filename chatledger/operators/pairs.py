@@ -21,7 +21,6 @@ shuffle.
 
 from __future__ import annotations
 
-import datetime as _dt
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -30,10 +29,10 @@ from pyspark.sql import functions as F
 from chatledger.functions.similarity import jaccard
 
 PAIR_COLUMNS = ("uuid_1", "uuid_2", "content_1", "content_2", "similarity", "time_1", "time_2")
-_EPOCH = _dt.datetime(1970, 1, 1)
+_EPOCH = "1970-01-01 00:00:00"
 
 
-def _epoch_micros(ts: Column) -> Column:
+def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a ``timestamp_ntz`` (time-zone independent)."""
     return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
 
@@ -53,7 +52,7 @@ def candidate_pairs(messages: DataFrame, keys: Sequence[str], within_seconds: in
     base = (
         messages.where(cond)
         .select("uuid", *keys, "content", "inserted_at")
-        .withColumn("_bucket", F.floor(_epoch_micros(F.col("inserted_at")) / F.lit(width_us)))
+        .withColumn("_bucket", F.floor(epoch_micros(F.col("inserted_at")) / F.lit(width_us)))
     )
     earlier = base.select(
         *[F.col(k) for k in keys],

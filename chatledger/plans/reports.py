@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from chatledger.functions.timeparts import week_key, week_label
 from chatledger.operators import duplicates as dup
 from chatledger.operators import lifecycle, metrics, pairs, quality
-from chatledger.sources.tables import read_messages, read_statuses
+from chatledger.sources import exports
+from chatledger.sources.tables import read_messages, read_sheet_files, read_statuses
 
 
 def _ms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,3 +264,25 @@ def bigram_band_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuzzy_inbound_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.fuzzy_inbound_duplicates(read_messages(spark, data_dir))
+
+
+# --- uploaded exports --------------------------------------------------------
+
+def csv_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed message rows parsed from the CSV exports of the Messages tab."""
+    return exports.csv_messages(read_sheet_files(spark, data_dir))
+
+
+def csv_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed status rows parsed from the CSV exports of the Statuses tab."""
+    return exports.csv_statuses(read_sheet_files(spark, data_dir))
+
+
+def workbook_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed message rows decoded from the Messages tab of every uploaded workbook."""
+    return exports.workbook_messages(read_sheet_files(spark, data_dir))
+
+
+def workbook_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed status rows decoded from the Statuses tab of every uploaded workbook."""
+    return exports.workbook_statuses(read_sheet_files(spark, data_dir))
