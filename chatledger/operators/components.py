@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatledger.sources import catalog
+
 
 def _undirected(edges: DataFrame) -> DataFrame:
     """Both orientations of every non-loop edge, as (u, v)."""
@@ -63,30 +65,30 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", c
                          max_rounds: int = 200) -> DataFrame:
     """``node, component`` for every node of ``edges``; ``component`` is the component's smallest node.
 
-    Raises if the algorithm has not converged after ``max_rounds`` rounds
-    (it needs about log2 of the largest component's size).
+    The input is read once: its cleaned edge list is checkpointed, and the
+    result is checkpointed too, so callers can reuse it without recomputing
+    whatever produced the edges.  Raises if the algorithm has not converged
+    after ``max_rounds`` rounds (it needs about log2 of the largest
+    component's size).
     """
-    current = (
-        edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
-        .select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b"))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-    )
-    nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).where(
-        F.col("node").isNotNull()
+    cleaned = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()).select(
+        F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b")
     ).distinct()
     if checkpoint:
-        current = current.checkpoint(eager=True)
+        cleaned = catalog.checkpoint(cleaned)
+    nodes = cleaned.select(F.col("a").alias("node")).unionByName(cleaned.select(F.col("b").alias("node"))).distinct()
+    current = cleaned.where(F.col("a") != F.col("b"))
     for _ in range(max_rounds):
         if _is_star_forest(current):
             break
         current = _small_star(_large_star(current))
         if checkpoint:
-            current = current.checkpoint(eager=True)
+            current = catalog.checkpoint(current)
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     # Centres and isolated self-loop nodes label themselves.
-    return nodes.join(labels, "node", "left").select(
+    result = nodes.join(labels, "node", "left").select(
         "node", F.coalesce(F.col("component"), F.col("node")).alias("component")
     )
+    return catalog.checkpoint(result) if checkpoint else result

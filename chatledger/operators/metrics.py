@@ -180,3 +180,42 @@ def read_latency_quantiles(ms: DataFrame, since: str = DELIVERY_SINCE, accuracy:
     return per_id.groupBy("week").agg(F.count(F.lit(1)).alias("messages"), q.alias("_q")).select(
         "week", "messages", F.col("_q")[0].alias("p50_seconds"), F.col("_q")[1].alias("p90_seconds")
     )
+
+
+def delivery_funnel_by_line(ms: DataFrame, since: str = DELIVERY_SINCE) -> DataFrame:
+    """Per bot line (outbound sender) and week key: distinct outbound ids sent, delivered and read.
+
+    ``messages`` counts all distinct outbound ids of the line that week; the
+    stage columns count those whose status time is set.
+    """
+    rows = ms.where((F.col("direction") == "outbound") & _on_or_after("inserted_at", since)).select(
+        F.col("masked_from_addr").alias("line"), week_key("inserted_at").alias("week"), "uuid",
+        F.col("sent_at").isNotNull().cast("int").alias("_s"),
+        F.col("delivered_at").isNotNull().cast("int").alias("_d"),
+        F.col("read_at").isNotNull().cast("int").alias("_r"),
+    )
+    per_id = rows.groupBy("line", "week", "uuid").agg(F.max("_s").alias("_s"), F.max("_d").alias("_d"),
+                                                       F.max("_r").alias("_r"))
+    return per_id.groupBy("line", "week").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.sum("_s").cast("long").alias("sent"),
+        F.sum("_d").cast("long").alias("delivered"),
+        F.sum("_r").cast("long").alias("read"),
+    )
+
+
+def status_record_lag(statuses: DataFrame) -> DataFrame:
+    """Status rows per exact status value and record lag (``inserted_at - timestamp``, log2 seconds bucket).
+
+    ``lag_bucket`` is 0 for lags under 1 s, k for lags in [2^(k-1), 2^k) s, and
+    -1 for rows recorded before their event time; rows without a timestamp are skipped.
+    """
+    lag = seconds_between("timestamp", "inserted_at")
+    bucket = (F.when(lag < 0, F.lit(-1))
+              .when(lag < 1, F.lit(0))
+              .otherwise(F.floor(F.log2(lag)).cast("int") + 1))
+    return (
+        statuses.where(F.col("timestamp").isNotNull())
+        .groupBy("status", bucket.cast("long").alias("lag_bucket"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.max(lag).alias("max_lag_seconds"))
+    )

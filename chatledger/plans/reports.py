@@ -116,6 +116,16 @@ def quick_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.quick_analytics(_ms(spark, data_dir)).orderBy("query_type", "week", "status")
 
 
+def delivery_funnel_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly sent / delivered / read counts of outbound messages per bot line, since 2024."""
+    return metrics.delivery_funnel_by_line(_ms(spark, data_dir))
+
+
+def status_record_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late status rows are recorded after their event, per status, in log2-second buckets."""
+    return metrics.status_record_lag(read_statuses(spark, data_dir))
+
+
 # --- data quality ----------------------------------------------------------
 
 def duplicate_statuses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,12 @@ def _namespace(spark: SparkSession, namespace: str | None) -> str:
 
 # --- message_status ----------------------------------------------------------
 
+def store_flagged_message_status(messages: DataFrame, statuses: DataFrame, table: str) -> None:
+    """Create ``table`` as message_status with both duplicate flags; fails if it exists."""
+    repeated = dup.repeated_message_ids(pairs.similar_pairs(messages))
+    catalog.materialize(dup.apply_duplicate_flag(lifecycle.message_status(messages, statuses), repeated), table)
+
+
 def store_message_status(messages: DataFrame, statuses: DataFrame, table: str) -> None:
     """Create ``table`` as message_status; fails, writing nothing, if it exists."""
     catalog.materialize(lifecycle.message_status(messages, statuses), table)
@@ -180,7 +186,7 @@ def append_messages(spark: SparkSession, table: str, batch: DataFrame, statuses:
     stored = spark.table(table)
     message_cols = [c for c in batch.columns]
     new_rows = batch.select(*message_cols).exceptAll(stored.select(*message_cols))
-    new_rows = new_rows.checkpoint(eager=True)
+    new_rows = catalog.checkpoint(new_rows)
     first_new = new_rows.agg(F.min("inserted_at")).first()[0]
     if first_new is None:
         return 0

@@ -12,11 +12,25 @@ from __future__ import annotations
 import uuid as _uuid
 from typing import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 STAGED_SUFFIX = "__staged"
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint to the session's checkpoint folder, computing ``df`` once.
+
+    Writing a checkpoint re-runs the plan unless it is persisted, so the rows
+    are cached for the duration of the write and released afterwards.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
 def shared_work_dir(spark: SparkSession) -> str:
     """The folder all executors share for checkpoints and run-scoped tables.
 
