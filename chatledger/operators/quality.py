@@ -107,13 +107,18 @@ def _before(later: str, earlier: str) -> Column:
     return F.col(f"{later}_time") < F.col(f"{earlier}_time")
 
 
-def out_of_order_statuses(statuses: DataFrame,
-                          rules: Sequence[tuple[str, str]] = DEFAULT_ORDER_RULES) -> DataFrame:
-    """Rows of :func:`first_status_times` breaking any (earlier, later) rule, strictly."""
+def order_violation(rules: Sequence[tuple[str, str]] = DEFAULT_ORDER_RULES) -> Column:
+    """TRUE for a first_status_times row breaking any (earlier, later) rule, strictly; never NULL."""
     cond = F.lit(False)
     for earlier, later in rules:
         cond = cond | F.coalesce(_before(later, earlier), F.lit(False))
-    return first_status_times(statuses).where(cond)
+    return cond
+
+
+def out_of_order_statuses(statuses: DataFrame,
+                          rules: Sequence[tuple[str, str]] = DEFAULT_ORDER_RULES) -> DataFrame:
+    """Rows of :func:`first_status_times` breaking any (earlier, later) rule, strictly."""
+    return first_status_times(statuses).where(order_violation(rules))
 
 
 def read_before_sent(statuses: DataFrame) -> DataFrame:
@@ -177,19 +182,41 @@ def check_counts(checks: Iterable[tuple[str, DataFrame]]) -> DataFrame:
     return out
 
 
+def _as_check_rows(one_row: DataFrame) -> DataFrame:
+    """Turn a one-row aggregate with one column per check into ``check, failing_rows`` rows."""
+    return one_row.unpivot([], one_row.columns, "check", "failing_rows")
+
+
 def data_quality_report(messages: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Number of rows each quality check flags, plus NULL directions and statuses."""
-    return check_counts([
+    """Number of rows each quality check flags, plus NULL directions and statuses.
+
+    Checks that are plain row filters share one conditional-aggregate pass per
+    table, and the two order checks share one first-status pivot; the others
+    need their own grouping or join.
+    """
+    s, d = F.col("status"), F.col("direction")
+    status_filters = statuses.agg(
+        F.count(F.when(s.isNotNull() & ~s.isin(*KNOWN_STATUSES), F.lit(1))).alias("invalid_statuses"),
+        F.count(F.when(s.isNull(), F.lit(1))).alias("null_status"),
+    )
+    message_filters = messages.agg(
+        F.count(F.when(d.isNotNull() & ~d.isin(*VALID_DIRECTIONS), F.lit(1))).alias("invalid_directions"),
+        F.count(F.when(d.isNull(), F.lit(1))).alias("null_direction"),
+    )
+    order = first_status_times(statuses).agg(
+        F.count(F.when(order_violation(), F.lit(1))).alias("out_of_order_statuses"),
+        F.count(F.when(order_violation((("sent", "read"),)), F.lit(1))).alias("read_before_sent"),
+    )
+    grouped = check_counts([
         ("duplicate_statuses", duplicate_statuses(statuses)),
-        ("out_of_order_statuses", out_of_order_statuses(statuses)),
-        ("read_before_sent", read_before_sent(statuses)),
         ("delivered_first", delivered_first(statuses)),
-        ("invalid_directions", invalid_directions(messages)),
-        ("invalid_statuses", invalid_statuses(statuses)),
         ("orphan_statuses", orphan_statuses(statuses, messages)),
         ("outbound_without_status", outbound_without_status(messages, statuses)),
         ("repeated_message_rows", repeated_message_rows(messages)),
         ("address_role_overlap", address_role_overlap(messages)),
-        ("null_direction", null_count(messages, "direction")),
-        ("null_status", null_count(statuses, "status")),
     ])
+    rows = [_as_check_rows(status_filters), _as_check_rows(message_filters), _as_check_rows(order), grouped]
+    out = rows[0]
+    for part in rows[1:]:
+        out = out.unionByName(part)
+    return out.select("check", F.col("failing_rows").cast("long"))

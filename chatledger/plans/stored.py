@@ -176,7 +176,8 @@ def append_messages(spark: SparkSession, table: str, batch: DataFrame, statuses:
     """Append a batch of message rows to a stored, flagged message_status and flag the batch.
 
     Only batch rows not already stored are appended (compared on all message
-    columns as a multiset), so appending the same batch again adds nothing.
+    columns as a multiset, against the stored rows inside the batch's time
+    span), so appending the same batch again adds nothing.
     Stored rows keep their values.  An appended row is a repeat (``is_repeat``
     TRUE, ``is_duplicate`` FALSE) when it copies an earlier stored *or* batch
     message within the window.  Only stored rows that could be that earlier
@@ -184,15 +185,22 @@ def append_messages(spark: SparkSession, table: str, batch: DataFrame, statuses:
     first row -- are read for the pair join.  Returns the number of rows added.
     """
     stored = spark.table(table)
-    message_cols = [c for c in batch.columns]
-    new_rows = batch.select(*message_cols).exceptAll(stored.select(*message_cols))
-    new_rows = catalog.checkpoint(new_rows)
+    message_cols = list(batch.columns)
+
+    def ntz(ts: _dt.datetime):
+        return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
+
+    span = batch.agg(F.min("inserted_at").alias("lo"), F.max("inserted_at").alias("hi")).first()
+    if span.lo is None:
+        return 0
+    # A stored copy of a batch row has the same inserted_at, so only the batch's time span is compared.
+    same_span = stored.where(F.col("inserted_at").between(ntz(span.lo), ntz(span.hi))).select(*message_cols)
+    new_rows = catalog.checkpoint(batch.select(*message_cols).exceptAll(same_span))
     first_new = new_rows.agg(F.min("inserted_at")).first()[0]
     if first_new is None:
         return 0
     horizon = first_new - _dt.timedelta(seconds=within_seconds + 1)
-    recent = stored.where(F.col("inserted_at") >= F.lit(horizon.isoformat(sep=" ")).cast("timestamp_ntz"))\
-        .select(*message_cols)
+    recent = stored.where(F.col("inserted_at") >= ntz(horizon)).select(*message_cols)
     candidates = recent.unionByName(new_rows)
     new_ids = new_rows.select("uuid").distinct()
     repeats = dup.repeated_message_ids(pairs.similar_pairs(candidates, within_seconds), threshold)
