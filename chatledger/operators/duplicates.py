@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chatledger.functions.timeparts import week_label
 from chatledger.operators.components import connected_components
+from chatledger.operators.updates import add_column_if_missing, backfill_nulls, update_where
 
 
 def exact_copy_pairs(pairs: DataFrame) -> DataFrame:
@@ -29,29 +30,20 @@ def repeated_message_ids(pairs: DataFrame, threshold: float = 1.0) -> DataFrame:
     )
 
 
-def with_flag_column(df: DataFrame, column: str = "is_duplicate") -> DataFrame:
-    """Add ``column`` as an all-NULL boolean unless it is already present."""
-    if column in df.columns:
-        return df
-    return df.withColumn(column, F.lit(None).cast("boolean"))
-
-
 def apply_duplicate_flag(df: DataFrame, repeated_ids: DataFrame, column: str = "is_duplicate") -> DataFrame:
     """Set FALSE where ``uuid`` is a repeated id and keep other values; then fill NULLs with TRUE.
 
-    This fuses the three table updates (add the column if missing, mark the
-    repeats, backfill the rest) into one pass.  The id set is joined on
+    The three table updates -- add the column if missing, mark the repeats,
+    backfill the rest -- compose into one pass.  The id set is joined on
     ``uuid``; when ``df`` is itself the output of a join on ``uuid`` the
     planner reuses that partitioning and shuffles only the id set.
     Adds ``is_repeat`` = NOT ``column``.
     """
-    flagged = with_flag_column(df, column)
-    marks = repeated_ids.select(F.col("uuid").alias("_repeat_uuid"), F.lit(True).alias("_hit"))
-    joined = flagged.join(marks, flagged["uuid"] == marks["_repeat_uuid"], "left")
-    keep = [flagged[c] for c in flagged.columns if c not in (column, "is_repeat")]
-    updated = F.when(F.col("_hit"), F.lit(False)).otherwise(flagged[column])
-    filled = F.coalesce(updated, F.lit(True))
-    return joined.select(*keep, filled.alias(column), (~filled).alias("is_repeat"))
+    base = df.drop("is_repeat") if "is_repeat" in df.columns else df
+    flagged = add_column_if_missing(base, column, "boolean")
+    flagged = update_where(flagged, repeated_ids.select("uuid"), "uuid", column, False)
+    flagged = backfill_nulls(flagged, column, True)
+    return flagged.withColumn("is_repeat", ~F.col(column))
 
 
 def duplicate_gap_histogram(copy_pairs: DataFrame) -> DataFrame:

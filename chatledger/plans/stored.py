@@ -214,7 +214,7 @@ def append_messages(spark: SparkSession, table: str, batch: DataFrame, statuses:
 
 # --- loads from uploaded exports -----------------------------------------------
 
-def _load_tab(spark: SparkSession, decoded: DataFrame, header_names: DataFrame, text_cols, time_cols,
+def _load_tab(decoded: DataFrame, header_names: DataFrame, text_cols, time_cols,
               time_parser, table: str) -> int:
     """Overwrite ``table`` with the decoded rows; returns the number of distinct header names."""
     names = [r.name for r in header_names.select(F.explode("names").alias("name")).distinct().orderBy("name").collect()]
@@ -246,7 +246,7 @@ def load_workbooks(spark: SparkSession, data_dir: str, namespace: str | None = N
         ("Statuses", RAW_STATUSES, exports.STATUS_TEXT_COLUMNS, exports.STATUS_TIME_COLUMNS),
     ):
         table = catalog.qualified(ns, name)
-        n_cols = _load_tab(spark, exports.decode_workbooks(files, tab), exports.workbook_header_names(files, tab),
+        n_cols = _load_tab(exports.decode_workbooks(files, tab), exports.workbook_header_names(files, tab),
                            text_cols, time_cols, exports.timestamp_from_serial, table)
         loaded.append((name, table, n_cols))
     return _shape_report(spark, loaded)
@@ -262,7 +262,7 @@ def load_csv_exports(spark: SparkSession, data_dir: str, namespace: str | None =
         ("Statuses", RAW_STATUSES, exports.STATUS_TEXT_COLUMNS, exports.STATUS_TIME_COLUMNS),
     ):
         table = catalog.qualified(ns, name)
-        n_cols = _load_tab(spark, exports.decode_csv(files, tab), exports.csv_header_names(files, tab),
+        n_cols = _load_tab(exports.decode_csv(files, tab), exports.csv_header_names(files, tab),
                            text_cols, time_cols, exports.timestamp_from_text, table)
         loaded.append((name, table, n_cols))
     return _shape_report(spark, loaded)

@@ -97,26 +97,37 @@ def add_column_if_missing(spark: SparkSession, table: str, name: str, sql_type:
     return True
 
 
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a table; partitions of a partitioned table are registered again from its files."""
+    spark.sql(f"ALTER TABLE {source} RENAME TO {target}")
+    if any(c.isPartition for c in spark.catalog.listColumns(target)):
+        spark.sql(f"ALTER TABLE {target} RECOVER PARTITIONS")
+
+
 def recover_staged(spark: SparkSession, table: str) -> None:
     """Finish a swap that stopped between dropping ``table`` and renaming its staged copy."""
     staged = table + STAGED_SUFFIX
     if not table_exists(spark, table) and table_exists(spark, staged):
-        spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
+        _rename(spark, staged, table)
 
 
-def rewrite_table(spark: SparkSession, table: str, transform: Callable[[DataFrame], DataFrame]) -> None:
+def rewrite_table(spark: SparkSession, table: str, transform: Callable[[DataFrame], DataFrame],
+                  partition_by: list[str] | None = None) -> None:
     """Replace ``table`` with ``transform(current contents)``.
 
     The new contents are written in full under ``<table>__staged`` first; only
     then is the old table dropped and the staged one renamed, so a stop at any
-    point leaves either the old or the new contents recoverable.
+    point leaves either the old or the new contents recoverable.  The table
+    keeps its partition columns unless ``partition_by`` says otherwise.
     """
     recover_staged(spark, table)
+    if partition_by is None:
+        partition_by = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
     staged = table + STAGED_SUFFIX
     spark.sql(f"DROP TABLE IF EXISTS {staged}")
-    transform(spark.table(table)).write.mode("errorifexists").format("parquet").saveAsTable(staged)
+    materialize(transform(spark.table(table)), staged, partition_by)
     spark.sql(f"DROP TABLE {table}")
-    spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
+    _rename(spark, staged, table)
 
 
 def overwrite_partitions(df: DataFrame, table: str) -> None:

@@ -125,3 +125,12 @@ def test_namespaces_land_under_shared_folder(spark):
     name = catalog.fresh_namespace(spark)
     location = spark.sql(f"DESCRIBE DATABASE {name}").where("info_name = 'Location'").first().info_value
     assert os.path.basename(location.rstrip("/")) == f"{name}.db"
+
+
+def test_rewrite_keeps_partitioning(spark, ns):
+    table = f"{ns}.parts"
+    df = spark.createDataFrame([("a", 1, "2024-01"), ("b", 2, "2024-02")], "k string, v long, m string")
+    catalog.materialize(df, table, partition_by=["m"])
+    catalog.rewrite_table(spark, table, lambda t: t.withColumn("v", F.col("v") * 10))
+    assert [c.name for c in spark.catalog.listColumns(table) if c.isPartition] == ["m"]
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == [("a", 10, "2024-01"), ("b", 20, "2024-02")]
