@@ -1,0 +1,132 @@
+"""Per-message state for streaming ``message_status``: a custom stateful operator.
+
+Messages and statuses arrive in one tagged stream grouped by message id.
+The state of an id holds its message rows seen so far, the latest time of
+each known status, and the (week, status) pairs it has already been counted
+under.  On every micro-batch that touches an id, :func:`update` folds the new
+rows into the state and emits
+
+* ``row`` records: the id's complete set of message_status rows, and
+* ``delta`` records: +1 for each (week key, status) the id newly reaches
+  (outbound, inserted on or after the cut-off), for the weekly status counts.
+
+Everything only grows -- rows are added, latest times only move later -- so
+deltas are never negative and a repeated row or status counts once.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import sys
+from typing import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import types as T
+
+# Runs in executor Python workers; pickled by value like the export decoders.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+KNOWN_STATUSES = ("sent", "delivered", "read", "failed", "deleted")
+STATE_SCHEMA = T.StructType(
+    [T.StructField("rows", T.StringType())]
+    + [T.StructField(f"{s}_us", T.LongType()) for s in KNOWN_STATUSES]
+    + [T.StructField("counted", T.StringType())]
+)
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def output_schema(message_schema: T.StructType) -> T.StructType:
+    return T.StructType(
+        [T.StructField("_kind", T.StringType())]
+        + list(message_schema.fields)
+        + [T.StructField(f"{s}_at", T.TimestampNTZType()) for s in KNOWN_STATUSES]
+        + [T.StructField("week", T.LongType()), T.StructField("status", T.StringType()),
+           T.StructField("delta", T.LongType())]
+    )
+
+
+def _to_micros(value) -> int | None:
+    if value is None or pd.isna(value):
+        return None
+    return int(pd.Timestamp(value).value // 1000)
+
+
+def _from_micros(us: int | None):
+    return None if us is None else _EPOCH + dt.timedelta(microseconds=int(us))
+
+
+def _plain(value):
+    if value is None:
+        return None
+    if isinstance(value, float) and pd.isna(value):
+        return None
+    if hasattr(value, "item"):
+        return value.item()
+    return value
+
+
+
+
+def make_update(message_schema: T.StructType, since: str):
+    """The ``applyInPandasWithState`` function for messages with ``message_schema``."""
+    cols = [f.name for f in message_schema.fields]
+    time_cols = {f.name for f in message_schema.fields
+                 if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType))}
+    since_us = _to_micros(pd.Timestamp(since))
+    out_names = [f.name for f in output_schema(message_schema).fields]
+    latest_names = [f"{s}_at" for s in KNOWN_STATUSES]
+
+    def week_key_of(us: int) -> int:
+        return int(_from_micros(us).strftime("%Y%W"))
+
+    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            saved = state.get
+            rows = json.loads(saved[0])
+            latest = {s: saved[1 + i] for i, s in enumerate(KNOWN_STATUSES)}
+            counted = set(tuple(x) for x in json.loads(saved[-1]))
+        else:
+            rows, latest, counted = [], {s: None for s in KNOWN_STATUSES}, set()
+        for pdf in batches:
+            kinds = pdf["_kind"].tolist()
+            columns = {c: pdf[c].tolist() for c in cols}
+            statuses, stamps = pdf["status"].tolist(), pdf["timestamp"].tolist()
+            for i, kind in enumerate(kinds):
+                if kind == "m":
+                    rows.append([_to_micros(columns[c][i]) if c in time_cols else _plain(columns[c][i])
+                                 for c in cols])
+                    continue
+                status, when = statuses[i], _to_micros(stamps[i])
+                if when is not None and status in latest and (latest[status] is None or when > latest[status]):
+                    latest[status] = when
+        i_dir, i_ins = cols.index("direction"), cols.index("inserted_at")
+        reached = set()
+        for row in rows:
+            ins = row[i_ins]
+            if row[i_dir] == "outbound" and ins is not None and ins >= since_us:
+                for s in KNOWN_STATUSES:
+                    if latest[s] is not None:
+                        reached.add((week_key_of(ins), s))
+        new_pairs = sorted(reached - counted)
+        state.update((json.dumps(rows), *[latest[s] for s in KNOWN_STATUSES],
+                      json.dumps(sorted(counted | set(new_pairs)))))
+        n_rows, n_deltas = len(rows), len(new_pairs)
+        if not n_rows and not n_deltas:
+            return
+        latest_values = [_from_micros(latest[s]) for s in KNOWN_STATUSES]
+        records = [
+            ["row", *[_from_micros(v) if c in time_cols else v for c, v in zip(cols, row)], *latest_values,
+             None, None, None]
+            for row in rows
+        ]
+        blank = [None] * (len(cols) + len(KNOWN_STATUSES))
+        records += [["delta", *blank, week, s, 1] for week, s in new_pairs]
+        table = np.empty((len(records), len(out_names)), dtype=object)
+        table[:] = records
+        # one object block skips pandas' per-column type inference; Arrow types it from the output schema
+        yield pd.DataFrame(table, columns=out_names, dtype=object, copy=False)
+
+    return update
