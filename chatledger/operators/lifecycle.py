@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatledger.functions.timeparts import week_key
+from chatledger.operators.ranking import rank_within_key
 
 # The five status values the pipeline knows, in lifecycle order.
 KNOWN_STATUSES = ("sent", "delivered", "read", "failed", "deleted")
@@ -95,8 +96,6 @@ def rank_statuses(statuses: DataFrame) -> DataFrame:
     (message, record time), then add the counts of earlier record times.
     See :func:`chatledger.operators.ranking.rank_within_key`.
     """
-    from chatledger.operators.ranking import rank_within_key
-
     return rank_within_key(statuses.select("message_uuid", "status", "inserted_at"), "message_uuid", "inserted_at")
 
 
@@ -118,7 +117,7 @@ def delivered_first(statuses: DataFrame) -> DataFrame:
 
 
 def rank_statuses_window(statuses: DataFrame) -> DataFrame:
-    """Reference formulation of :func:`rank_statuses` with ``rank()`` over a window.
+    """Window formulation of :func:`rank_statuses` with ``rank()`` over each message.
 
     Correct, but one message's rows all land in one task; kept for tests.
     """

@@ -5,14 +5,14 @@ import os
 
 import pytest
 
-from chatledger.plans import reference_sql, reports
+from chatledger.plans import plain_sql, reports
 from rowcompare import duck_rows
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_approx_weekly_users_within_five_percent(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
-    _, exact = duck_rows(data_dir, reference_sql("weekly_users"))
+    _, exact = duck_rows(data_dir, plain_sql("weekly_users"))
     exact = {w: (t, a) for w, t, a in exact}
     approx = {r.week: (r.total_users, r.active_users) for r in reports.approx_weekly_users(spark, data_dir).collect()}
     assert set(approx) == set(exact)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chatledger.operators import duplicates as dup
 from chatledger.operators import lifecycle, pairs
-from chatledger.plans import reference_sql, stored
+from chatledger.plans import plain_sql, stored
 from chatledger.sources import catalog
 from chatledger.sources.tables import read_messages, read_statuses
 from rowcompare import assert_same_rows
@@ -29,7 +29,7 @@ def rows_of(df):
 
 def test_build_message_status_is_create_once(spark, sf001, ns):
     out = stored.build_message_status(spark, sf001, ns)
-    assert_same_rows(out, sf001, reference_sql("message_status"))
+    assert_same_rows(out, sf001, plain_sql("message_status"))
     before = out.count()
     with pytest.raises(Exception):
         stored.build_message_status(spark, sf001, ns)
@@ -52,7 +52,7 @@ def test_flag_on_stored_table_keeps_existing_false(spark, sf001, ns):
 
 
 def test_flag_duplicates_job_matches_sql(spark, sf001, ns):
-    assert_same_rows(stored.flag_duplicates(spark, sf001, ns), sf001, reference_sql("flag_duplicates"))
+    assert_same_rows(stored.flag_duplicates(spark, sf001, ns), sf001, plain_sql("flag_duplicates"))
 
 
 def test_refresh_all_rerun_gives_same_tables(spark, sf001, ns):
@@ -63,9 +63,9 @@ def test_refresh_all_rerun_gives_same_tables(spark, sf001, ns):
     second = rows_of(stored.refresh_all(spark, sf001, ns))
     assert first == second
     assert feeds == [rows_of(spark.table(f"{ns}.{t}")) for t in ("activation_rate", "quick_analytics")]
-    assert_same_rows(spark.table(f"{ns}.message_status"), sf001, reference_sql("flag_duplicates"))
-    assert_same_rows(spark.table(f"{ns}.activation_rate"), sf001, reference_sql("weekly_users"))
-    assert_same_rows(spark.table(f"{ns}.quick_analytics"), sf001, reference_sql("quick_analytics"))
+    assert_same_rows(spark.table(f"{ns}.message_status"), sf001, plain_sql("flag_duplicates"))
+    assert_same_rows(spark.table(f"{ns}.activation_rate"), sf001, plain_sql("weekly_users"))
+    assert_same_rows(spark.table(f"{ns}.quick_analytics"), sf001, plain_sql("quick_analytics"))
 
 
 @pytest.mark.parametrize("partitioned", [True, False])
@@ -82,7 +82,7 @@ def test_merge_late_statuses(spark, sf001, ns, partitioned):
     once = rows_of(spark.table(table).drop("inserted_month"))
     stored.merge_late_statuses(spark, table, late)
     assert rows_of(spark.table(table).drop("inserted_month")) == once
-    assert_same_rows(spark.table(table).drop("inserted_month"), sf001, reference_sql("message_status"))
+    assert_same_rows(spark.table(table).drop("inserted_month"), sf001, plain_sql("message_status"))
 
 
 def test_append_messages_flags_batch_and_is_idempotent(spark, sf001, ns):
@@ -97,7 +97,7 @@ def test_append_messages_flags_batch_and_is_idempotent(spark, sf001, ns):
     added = stored.append_messages(spark, table, late, statuses)
     assert added == late.count()
     assert stored.append_messages(spark, table, late, statuses) == 0
-    assert_same_rows(spark.table(table), sf001, reference_sql("flag_duplicates"))
+    assert_same_rows(spark.table(table), sf001, plain_sql("flag_duplicates"))
     assert not (Counter(before) - Counter(rows_of(spark.table(table))))
 
 
