@@ -73,10 +73,12 @@ def outbound_without_status(messages: DataFrame, statuses: DataFrame) -> DataFra
 def repeated_message_rows(messages: DataFrame) -> DataFrame:
     """Ids in two or more message rows: ``n_rows`` and ``n_versions`` (distinct full rows, NULL = NULL).
 
-    One shuffle on ``uuid``; both aggregation levels then run without moving rows.
+    Rows are first counted per distinct full row -- exact copies collapse
+    map-side, so an id repeated many times is not shuffled row by row -- and
+    then per ``uuid``, a shuffle of one row per version.
     """
     cols = messages.columns
-    versions = messages.repartition("uuid").groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    versions = messages.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     return (
         versions.groupBy("uuid")
         .agg(F.sum("_n").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))

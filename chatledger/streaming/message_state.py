@@ -1,12 +1,13 @@
 """Per-message state for streaming ``message_status``: a custom stateful operator.
 
 Messages and statuses arrive in one tagged stream grouped by message id.
-The state of an id holds its message rows seen so far, the latest time of
-each known status, and the (week, status) pairs it has already been counted
-under.  On every micro-batch that touches an id, :func:`update` folds the new
-rows into the state and emits
+The state of an id holds its distinct message rows seen so far, each with
+its number of copies (so an id repeated many times keeps one entry, not one
+per copy), the latest time of each known status, and the (week, status)
+pairs it has already been counted under.  On every micro-batch that touches
+an id, :func:`update` folds the new rows into the state and emits
 
-* ``row`` records: the id's complete set of message_status rows, and
+* ``row`` records: the id's distinct message_status rows with ``_copies``, and
 * ``delta`` records: +1 for each (week key, status) the id newly reaches
   (outbound, inserted on or after the cut-off), for the weekly status counts.
 
@@ -43,7 +44,8 @@ def output_schema(message_schema: T.StructType) -> T.StructType:
         [T.StructField("_kind", T.StringType())]
         + list(message_schema.fields)
         + [T.StructField(f"{s}_at", T.TimestampNTZType()) for s in KNOWN_STATUSES]
-        + [T.StructField("week", T.LongType()), T.StructField("status", T.StringType()),
+        + [T.StructField("_copies", T.LongType()),
+           T.StructField("week", T.LongType()), T.StructField("status", T.StringType()),
            T.StructField("delta", T.LongType())]
     )
 
@@ -85,44 +87,51 @@ def make_update(message_schema: T.StructType, since: str):
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.exists:
             saved = state.get
-            rows = json.loads(saved[0])
+            versions = json.loads(saved[0])
             latest = {s: saved[1 + i] for i, s in enumerate(KNOWN_STATUSES)}
             counted = set(tuple(x) for x in json.loads(saved[-1]))
         else:
-            rows, latest, counted = [], {s: None for s in KNOWN_STATUSES}, set()
+            versions, latest, counted = [], {s: None for s in KNOWN_STATUSES}, set()
+        # each entry is [column values..., number of copies]
+        position = {json.dumps(v[:-1]): i for i, v in enumerate(versions)}
         for pdf in batches:
             kinds = pdf["_kind"].tolist()
             columns = {c: pdf[c].tolist() for c in cols}
             statuses, stamps = pdf["status"].tolist(), pdf["timestamp"].tolist()
             for i, kind in enumerate(kinds):
                 if kind == "m":
-                    rows.append([_to_micros(columns[c][i]) if c in time_cols else _plain(columns[c][i])
-                                 for c in cols])
+                    row = [_to_micros(columns[c][i]) if c in time_cols else _plain(columns[c][i]) for c in cols]
+                    tag = json.dumps(row)
+                    if tag in position:
+                        versions[position[tag]][-1] += 1
+                    else:
+                        position[tag] = len(versions)
+                        versions.append(row + [1])
                     continue
                 status, when = statuses[i], _to_micros(stamps[i])
                 if when is not None and status in latest and (latest[status] is None or when > latest[status]):
                     latest[status] = when
         i_dir, i_ins = cols.index("direction"), cols.index("inserted_at")
         reached = set()
-        for row in rows:
+        for row in versions:
             ins = row[i_ins]
             if row[i_dir] == "outbound" and ins is not None and ins >= since_us:
                 for s in KNOWN_STATUSES:
                     if latest[s] is not None:
                         reached.add((week_key_of(ins), s))
         new_pairs = sorted(reached - counted)
-        state.update((json.dumps(rows), *[latest[s] for s in KNOWN_STATUSES],
+        state.update((json.dumps(versions), *[latest[s] for s in KNOWN_STATUSES],
                       json.dumps(sorted(counted | set(new_pairs)))))
-        n_rows, n_deltas = len(rows), len(new_pairs)
+        n_rows, n_deltas = len(versions), len(new_pairs)
         if not n_rows and not n_deltas:
             return
         latest_values = [_from_micros(latest[s]) for s in KNOWN_STATUSES]
         records = [
-            ["row", *[_from_micros(v) if c in time_cols else v for c, v in zip(cols, row)], *latest_values,
-             None, None, None]
-            for row in rows
+            ["row", *[_from_micros(v) if c in time_cols else v for c, v in zip(cols, row[:-1])], *latest_values,
+             row[-1], None, None, None]
+            for row in versions
         ]
-        blank = [None] * (len(cols) + len(KNOWN_STATUSES))
+        blank = [None] * (len(cols) + len(KNOWN_STATUSES) + 1)
         records += [["delta", *blank, week, s, 1] for week, s in new_pairs]
         table = np.empty((len(records), len(out_names)), dtype=object)
         table[:] = records
