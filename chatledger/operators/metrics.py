@@ -148,11 +148,12 @@ def quick_analytics(ms: DataFrame, since: str = DELIVERY_SINCE) -> DataFrame:
     return rate.unionByName(latency).unionByName(counts)
 
 
-def approx_weekly_users(ms: DataFrame, since: str = USERS_SINCE, rsd: float = 0.01) -> DataFrame:
-    """:func:`weekly_users` estimated with HyperLogLog++ sketches (relative std. error ``rsd``).
+def weekly_user_sketches(ms: DataFrame, since: str = USERS_SINCE, lg_config_k: int = 14) -> DataFrame:
+    """Per week, mergeable HyperLogLog sketches of the contact users and of the active users.
 
-    One fixed-size sketch per week is merged map-side, so no per-user rows
-    are shuffled; a count of 0 stays exactly 0.
+    The sketches (DataSketches HLL, binary) can be stored and combined later
+    with ``hll_union_agg`` -- across weeks, or with newer data -- without
+    re-reading the messages.
     """
     rows = ms.where(_on_or_after_date("inserted_at", since)).select(
         week_label("inserted_at").alias("week"),
@@ -160,8 +161,23 @@ def approx_weekly_users(ms: DataFrame, since: str = USERS_SINCE, rsd: float = 0.
         F.when(F.col("direction") == "inbound", F.col("masked_from_addr")).alias("_active_user"),
     )
     return rows.groupBy("week").agg(
-        F.approx_count_distinct("user", rsd).cast("double").alias("total_users"),
-        F.approx_count_distinct("_active_user", rsd).cast("double").alias("active_users"),
+        F.hll_sketch_agg("user", lg_config_k).alias("total_sketch"),
+        F.hll_sketch_agg("_active_user", lg_config_k).alias("active_sketch"),
+    )
+
+
+def approx_weekly_users(ms: DataFrame, since: str = USERS_SINCE, lg_config_k: int = 14) -> DataFrame:
+    """:func:`weekly_users` estimated from per-week HyperLogLog sketches.
+
+    With ``lg_config_k`` = 14 the relative standard error is about 0.8%; small
+    counts are kept exactly and a count of 0 stays 0.  Sketches have a fixed
+    size and merge map-side, so no per-user rows are shuffled.
+    """
+    sketches = weekly_user_sketches(ms, since, lg_config_k)
+    return sketches.select(
+        "week",
+        F.coalesce(F.hll_sketch_estimate("total_sketch"), F.lit(0)).cast("double").alias("total_users"),
+        F.coalesce(F.hll_sketch_estimate("active_sketch"), F.lit(0)).cast("double").alias("active_users"),
     )
 
 
