@@ -235,3 +235,20 @@ def status_record_lag(statuses: DataFrame) -> DataFrame:
         .groupBy("status", bucket.cast("long").alias("lag_bucket"))
         .agg(F.count(F.lit(1)).alias("rows"), F.max(lag).alias("max_lag_seconds"))
     )
+
+
+def weekly_failure_rate(ms: DataFrame, since: str = DELIVERY_SINCE) -> DataFrame:
+    """Per bot line and week key: sent outbound ids, how many of them failed, and the share.
+
+    "Sent" means ``sent_at`` is set, as for the read rate; a failure is a set
+    ``failed_at``.  ``failure_rate`` is NULL for a week without ids.
+    """
+    rows = _sent_outbound(ms, since).select(
+        F.col("masked_from_addr").alias("line"), week_key("inserted_at").alias("week"), "uuid",
+        F.col("failed_at").isNotNull().cast("int").alias("_f"),
+    )
+    per_id = rows.groupBy("line", "week", "uuid").agg(F.max("_f").alias("_f"))
+    return per_id.groupBy("line", "week").agg(
+        F.count(F.lit(1)).alias("sent"),
+        F.sum("_f").cast("long").alias("failed"),
+    ).withColumn("failure_rate", F.try_divide(F.col("failed").cast("double"), F.col("sent").cast("double")))

@@ -121,6 +121,11 @@ def delivery_funnel_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.delivery_funnel_by_line(_ms(spark, data_dir))
 
 
+def weekly_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly share of sent outbound messages that failed, per bot line, since 2024."""
+    return metrics.weekly_failure_rate(_ms(spark, data_dir))
+
+
 def status_record_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late status rows are recorded after their event, per status, in log2-second buckets."""
     return metrics.status_record_lag(read_statuses(spark, data_dir))
