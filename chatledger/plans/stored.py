@@ -270,14 +270,21 @@ def load_csv_exports(spark: SparkSession, data_dir: str, namespace: str | None =
 
 # --- SQL-callable scorers --------------------------------------------------------
 
-def sql_similarity_functions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the scorers as session SQL functions and use them from SQL on the ten-minute pairs."""
+def sql_similarity_functions(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Register the scorers for SQL -- per session and persistently in a namespace -- and use them.
+
+    Scores the ten-minute same-conversation pairs from SQL: the word and
+    bigram scores through the session functions, the any-script word score
+    through the function stored in the namespace's catalog.
+    """
+    ns = _namespace(spark, namespace)
     register_similarity_functions(spark)
-    view = f"candidate_pairs_{id(spark) & 0xFFFFFF:x}"
+    register_similarity_functions(spark, ns)
+    view = f"candidate_pairs_{ns}"
     pairs.candidate_pairs(read_messages(spark, data_dir), ("masked_from_addr", "masked_addressees"), 600) \
         .createOrReplaceTempView(view)
     return spark.sql(
         f"SELECT uuid_1, uuid_2, word_jaccard(content_1, content_2) AS word_similarity, "
         f"bigram_jaccard(content_1, content_2) AS bigram_similarity, "
-        f"unicode_jaccard(content_1, content_2) AS unicode_similarity, time_1, time_2 FROM {view}"
+        f"{ns}.unicode_jaccard(content_1, content_2) AS unicode_similarity, time_1, time_2 FROM {view}"
     )
