@@ -285,3 +285,52 @@ def workbook_statuses(sheet_files: DataFrame) -> DataFrame:
     """Typed status rows of the Statuses tab of every workbook (workbooks without it add nothing)."""
     return typed_rows(decode_workbooks(sheet_files, "Statuses"), STATUS_TEXT_COLUMNS, STATUS_TIME_COLUMNS,
                       timestamp_from_serial)
+
+
+# --- exports as files in a folder ------------------------------------------------
+
+def read_upload_folder(spark, folder: str, csv_tab: str | None = None) -> DataFrame:
+    """A folder of exported ``.xlsx`` / ``.csv`` files as rows in the ``sheet_files`` layout.
+
+    Files are listed and read by Spark's ``binaryFile`` source (recursively),
+    so the decoders above apply unchanged.  ``csv_tab`` names the tab the CSV
+    files hold; without it a CSV file's tab is taken from its name
+    (``messages_*`` or ``statuses_*``).
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.{xlsx,csv}")
+        .load(folder)
+    )
+    name = F.lower(F.element_at(F.split(F.col("path"), "/"), -1))
+    fmt = F.when(name.endswith(".xlsx"), F.lit("xlsx")).otherwise(F.lit("csv"))
+    inferred = (F.when(name.startswith("messages"), F.lit("Messages"))
+                .when(name.startswith("statuses"), F.lit("Statuses")))
+    tab = F.when(fmt == "csv", F.lit(csv_tab) if csv_tab else inferred)
+    return files.select(
+        F.col("path"), fmt.alias("format"), tab.alias("tab"), F.col("content").alias("body"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("exported_at"),
+    )
+
+
+def ingest_csv(spark, path: str, schema: str, line_sep: str = "\r\n") -> DataFrame:
+    """CSV exports of one tab read with Spark's CSV source and the declared column types.
+
+    RFC 4180 quoting: fields may hold commas, doubled quotes and line breaks
+    (``multiLine``), so one file is read by one task; many files read in
+    parallel.  Empty fields are NULL.  Naming the record separator (the
+    exports end records with CR LF) keeps line breaks inside quoted fields
+    exactly as written.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("header", "true")
+        .option("multiLine", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("mode", "FAILFAST")
+        .option("lineSep", line_sep)
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+        .csv(path)
+    )

@@ -151,3 +151,29 @@ def test_serial_rounds_to_nearest_second(spark):
     df = spark.createDataFrame([("45292.49999999",), ("45292.5",), ("2024-01-01 12:00:00",)], "v string")
     got = [r[0] for r in df.select(exports.timestamp_from_serial(df.v)).collect()]
     assert got == [dt.datetime(2024, 1, 1, 12, 0, 0)] * 3
+
+
+def test_upload_folder_feeds_the_decoders(spark, tmp_path):
+    folder = tmp_path / "exports"
+    (folder / "2024-01").mkdir(parents=True)
+    (folder / "2024-01" / "w.xlsx").write_bytes(workbook_bytes({"Messages": (MESSAGE_HEADER, ROWS)}))
+    (folder / "2024-01" / "messages_001.csv").write_bytes(csv_bytes(MESSAGE_HEADER, ROWS[:2]))
+    (folder / "readme.txt").write_text("not an export")
+    files = exports.read_upload_folder(spark, str(folder))
+    assert sorted((r.format, r.tab) for r in files.select("format", "tab").collect()) == [
+        ("csv", "Messages"), ("xlsx", None)]
+    wb = exports.workbook_messages(files).drop("path")
+    assert sorted((tuple(r) for r in wb.collect()), key=repr) == sorted((tuple(r) for r in ROWS), key=repr)
+    cm = exports.csv_messages(files).drop("path")
+    assert sorted((tuple(r) for r in cm.collect()), key=repr) == sorted((tuple(r) for r in ROWS[:2]), key=repr)
+
+
+def test_ingest_csv_reads_quoted_multiline_fields(spark, tmp_path):
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    (folder / "a.csv").write_bytes(csv_bytes(MESSAGE_HEADER, ROWS[:3]))
+    (folder / "b.csv").write_bytes(csv_bytes(MESSAGE_HEADER, ROWS[3:]))
+    schema = ("uuid string, direction string, masked_from_addr string, masked_addressees string, "
+              "content string, inserted_at timestamp_ntz")
+    got = exports.ingest_csv(spark, str(folder), schema)
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == sorted((tuple(r) for r in ROWS), key=repr)
