@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from chatledger.functions.timeparts import seconds_between, week_key, week_label, whole_units_between
 from chatledger.operators.lifecycle import explode_statuses
+from chatledger.operators.pairs import epoch_micros
+from chatledger.operators.ranking import next_value_within_key
 
 USERS_SINCE = "2023-07-01"
 DELIVERY_SINCE = "2024-01-01"
@@ -252,3 +254,28 @@ def weekly_failure_rate(ms: DataFrame, since: str = DELIVERY_SINCE) -> DataFrame
         F.count(F.lit(1)).alias("sent"),
         F.sum("_f").cast("long").alias("failed"),
     ).withColumn("failure_rate", F.try_divide(F.col("failed").cast("double"), F.col("sent").cast("double")))
+
+
+def reply_latency_histogram(messages: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Outbound messages per whole hour until the user's next reply in the same conversation.
+
+    A conversation is (bot line, user): an outbound message goes from the
+    line to the user, a reply is an inbound message from that user to that
+    line recorded strictly later.  ``reply_hours`` is the gap to the first
+    such reply in whole hours truncated toward zero, NULL when the user never
+    replied; ``messages`` counts distinct outbound ids.
+    """
+    d = F.col("direction")
+    outbound = (d == "outbound")
+    events = messages.where(d.isin("inbound", "outbound") & F.col("inserted_at").isNotNull()
+                            & F.col("masked_from_addr").isNotNull() & F.col("masked_addressees").isNotNull()).select(
+        "uuid", "inserted_at", outbound.alias("_out"),
+        F.when(outbound, F.concat_ws("\u0000", "masked_from_addr", "masked_addressees"))
+        .otherwise(F.concat_ws("\u0000", "masked_addressees", "masked_from_addr")).alias("_conversation"),
+        epoch_micros(F.col("inserted_at")).alias("_t"),
+    ).withColumn("_reply_t", F.when(~F.col("_out"), F.col("_t")))
+    answered = next_value_within_key(events, "_conversation", "_t", "_reply_t", partitions, "_next_reply")
+    gaps = answered.where(F.col("_out")).select(
+        "uuid", F.when(F.col("_next_reply").isNotNull(),
+                       F.floor((F.col("_next_reply") - F.col("_t")) / F.lit(3_600_000_000))).cast("long").alias("reply_hours"))
+    return gaps.distinct().groupBy("reply_hours").agg(F.count(F.lit(1)).alias("messages"))

@@ -12,7 +12,9 @@ task.  The same numbers come out of a prefix sum that Spark can split:
    key (a window over (partition, key), which stays split);
 4. carry in, for the first key of each partition, the rows of that key held
    by earlier partitions.  The carry table has one row per partition, a size
-   bound independent of the data, so it is broadcast;
+   bound independent of the data, so it is broadcast.  Range bounds are
+   sampled afresh on every execution, so the partitioned rows are
+   checkpointed once before the carry is derived from them;
 5. join the ranks back to the rows on (key, order).
 """
 
@@ -21,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatledger.sources import catalog
+
 
 def _partition_count(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -45,6 +49,9 @@ def rank_within_key(df: DataFrame, key: str, order: str, partitions: int | None
         "_before",
         F.coalesce(F.sum("_n").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     )
+    # Range bounds come from a sample drawn anew on every execution, so the
+    # partition assignment is checkpointed once and shared by every use below.
+    local = catalog.checkpoint(local)
 
     # One row per partition: its first key, and the last key with that key's row count there.
     summary = local.groupBy("_pid").agg(
@@ -81,3 +88,33 @@ def rank_within_key(df: DataFrame, key: str, order: str, partitions: int | None
         ranked, df[key].eqNullSafe(ranked["_k"]) & df[order].eqNullSafe(ranked["_o"]), "inner"
     )
     return joined.select(*[df[c] for c in df.columns], ranked[output])
+
+
+def next_value_within_key(df: DataFrame, key: str, order: str, value: str, partitions: int | None = None,
+                          output: str = "next_value") -> DataFrame:
+    """Add ``output`` = the least non-NULL ``value`` among rows of the same ``key`` with a strictly larger ``order``.
+
+    ``order`` is a long (e.g. epoch microseconds).  With ``value`` rising with
+    ``order`` this is an as-of lookup of the next event.  Rows are
+    range-partitioned on (key, order), so a hot key spans several partitions;
+    each partition answers from its own rows with a range window, and the rows
+    of its last key take what later partitions hold for that key from a
+    summary with one row per partition (broadcast: its size is bounded by the
+    number of partitions).
+    """
+    n_parts = _partition_count(df, partitions)
+    ranged = df.repartitionByRange(n_parts, F.col(key).asc_nulls_first(), F.col(order).asc_nulls_first()) \
+        .withColumn("_pid", F.spark_partition_id())
+    later = Window.partitionBy("_pid", key).orderBy(order).rangeBetween(1, Window.unboundedFollowing)
+    local = catalog.checkpoint(ranged.withColumn("_local_next", F.min(value).over(later)))
+
+    bounds = local.groupBy("_pid").agg(F.min(key).alias("_first_key"), F.max(key).alias("_last_key"))
+    firsts = local.join(bounds, "_pid").where(F.col(key).eqNullSafe(F.col("_first_key"))) \
+        .groupBy("_pid", "_first_key").agg(F.min(value).alias("_first_min"))
+    ends = bounds.select(F.col("_pid").alias("_p"), F.col("_last_key").alias("_k"))
+    carry = ends.join(firsts, F.col("_k").eqNullSafe(F.col("_first_key")) & (F.col("_pid") > F.col("_p"))) \
+        .groupBy("_p", "_k").agg(F.min("_first_min").alias("_carry"))
+    joined = local.join(F.broadcast(carry), (local["_pid"] == carry["_p"]) & local[key].eqNullSafe(carry["_k"]),
+                        "left")
+    return joined.select(*[F.col(c) for c in df.columns],
+                         F.coalesce(F.col("_local_next"), F.col("_carry")).alias(output))

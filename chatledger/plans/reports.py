@@ -126,6 +126,11 @@ def weekly_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.weekly_failure_rate(_ms(spark, data_dir))
 
 
+def reply_latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outbound messages per whole hour until the user's next reply in the same conversation."""
+    return metrics.reply_latency_histogram(read_messages(spark, data_dir))
+
+
 def status_record_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late status rows are recorded after their event, per status, in log2-second buckets."""
     return metrics.status_record_lag(read_statuses(spark, data_dir))

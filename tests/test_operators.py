@@ -201,3 +201,19 @@ def test_message_status_keeps_rows_and_uses_latest_exact_status(spark):
     assert len(rows) == 3
     u1 = [r for r in rows if r.uuid == "u1"][0]
     assert (u1.sent_at, u1.delivered_at, u1.read_at) == (at(5), None, None)
+
+
+def test_next_value_with_hot_key_matches_brute_force(spark):
+    from chatledger.operators.ranking import next_value_within_key
+
+    rng = random.Random(5)
+    rows = []
+    for i in range(3000):
+        key = "hot" if i % 2 == 0 else f"k{rng.randrange(50):02d}"
+        t = rng.randrange(0, 100000)
+        rows.append((i, key, t, t if rng.random() < 0.05 else None))
+    df = spark.createDataFrame(rows, "id long, k string, t long, v long")
+    got = {r.id: r.next_value for r in next_value_within_key(df, "k", "t", "v", partitions=7).collect()}
+    for i, key, t, _ in rows:
+        want = min((v for _, k2, t2, v in rows if k2 == key and t2 > t and v is not None), default=None)
+        assert got[i] == want, (i, key, t)
