@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from chatledger.functions import jaccard, register_similarity_functions, seconds_between, week_key, week_label
 from chatledger.functions.timeparts import whole_units_between
