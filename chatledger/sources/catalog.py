@@ -1,10 +1,10 @@
 """Catalog namespaces and table writes: full refresh, create-once, rewrite.
 
 Parquet tables cannot be updated in place, and Spark refuses to overwrite a
-table that the same plan reads.  Updates are therefore expressed as a new
-table contents computed from the old one, staged under a side name and then
-swapped in (:func:`rewrite_table`), or -- for a partitioned table -- as a
-dynamic overwrite of only the partitions that change.
+table that the same plan reads.  Updates are therefore expressed as new
+table contents computed from the old ones, staged under a side name and then
+written over the table (:func:`rewrite_table`), or -- for a partitioned table
+-- as a dynamic overwrite of only the partitions that change.
 """
 
 from __future__ import annotations
@@ -97,37 +97,44 @@ def add_column_if_missing(spark: SparkSession, table: str, name: str, sql_type:
     return True
 
 
-def _rename(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a table; partitions of a partitioned table are registered again from its files."""
-    spark.sql(f"ALTER TABLE {source} RENAME TO {target}")
-    if any(c.isPartition for c in spark.catalog.listColumns(target)):
-        spark.sql(f"ALTER TABLE {target} RECOVER PARTITIONS")
+def _partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
+def _publish(spark: SparkSession, staged: str, table: str) -> None:
+    """Overwrite ``table`` with the complete staged copy, then drop the staged copy."""
+    load_overwrite(spark.table(staged), table, _partition_columns(spark, staged) or None)
+    spark.sql(f"DROP TABLE {staged}")
 
 
 def recover_staged(spark: SparkSession, table: str) -> None:
-    """Finish a swap that stopped between dropping ``table`` and renaming its staged copy."""
+    """Finish a rewrite that stopped after its staged copy was complete.
+
+    A staged table is registered only once its write succeeded, so when one
+    exists it holds the full new contents and is published again.
+    """
     staged = table + STAGED_SUFFIX
-    if not table_exists(spark, table) and table_exists(spark, staged):
-        _rename(spark, staged, table)
+    if table_exists(spark, staged):
+        _publish(spark, staged, table)
 
 
 def rewrite_table(spark: SparkSession, table: str, transform: Callable[[DataFrame], DataFrame],
                   partition_by: list[str] | None = None) -> None:
-    """Replace ``table`` with ``transform(current contents)``.
-
-    The new contents are written in full under ``<table>__staged`` first; only
-    then is the old table dropped and the staged one renamed, so a stop at any
-    point leaves either the old or the new contents recoverable.  The table
-    keeps its partition columns unless ``partition_by`` says otherwise.
+    """Replace the contents of ``table`` with ``transform(current contents)``.
+
+    The new contents are written in full under ``<table>__staged`` first --
+    Spark cannot overwrite a table the same plan reads -- and then copied over
+    the table, after which the staged copy (made here) is dropped.  A stop at
+    any point leaves the old contents or a complete staged copy, which the next
+    rewrite or refresh publishes first.  The table keeps its partition
+    columns unless ``partition_by`` says otherwise.
     """
     recover_staged(spark, table)
     if partition_by is None:
-        partition_by = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+        partition_by = _partition_columns(spark, table)
     staged = table + STAGED_SUFFIX
-    spark.sql(f"DROP TABLE IF EXISTS {staged}")
     materialize(transform(spark.table(table)), staged, partition_by)
-    spark.sql(f"DROP TABLE {table}")
-    _rename(spark, staged, table)
+    _publish(spark, staged, table)
 
 
 def overwrite_partitions(df: DataFrame, table: str) -> None:

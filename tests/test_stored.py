@@ -134,3 +134,13 @@ def test_rewrite_keeps_partitioning(spark, ns):
     catalog.rewrite_table(spark, table, lambda t: t.withColumn("v", F.col("v") * 10))
     assert [c.name for c in spark.catalog.listColumns(table) if c.isPartition] == ["m"]
     assert sorted(tuple(r) for r in spark.table(table).collect()) == [("a", 10, "2024-01"), ("b", 20, "2024-02")]
+
+
+def test_rewrite_after_a_stop_publishes_the_staged_copy(spark, ns):
+    table = f"{ns}.kv"
+    catalog.materialize(spark.createDataFrame([("a", 1)], "k string, v long"), table)
+    # a rewrite that stopped after writing its staged copy in full
+    catalog.materialize(spark.createDataFrame([("a", 2)], "k string, v long"), table + catalog.STAGED_SUFFIX)
+    catalog.rewrite_table(spark, table, lambda t: t.withColumn("v", F.col("v") + 10))
+    assert [tuple(r) for r in spark.table(table).collect()] == [("a", 12)]
+    assert not catalog.table_exists(spark, table + catalog.STAGED_SUFFIX)
