@@ -6,7 +6,7 @@ Table semantics:
   ``message_status`` already exists.
 * ``flag_duplicates`` updates the stored table: adds ``is_duplicate`` only if
   missing, sets FALSE for repeated ids while keeping other values, fills the
-  remaining NULLs with TRUE, and writes the result back (staged, then swapped).
+  remaining NULLs with TRUE, and writes the result back (staged, then written over the table).
 * ``refresh_all`` recomputes everything from the raw tables and *overwrites*
   ``message_status``, ``activation_rate`` and ``quick_analytics``, so a rerun --
   also after a stop part-way -- leaves the same tables as one clean run.
