@@ -76,7 +76,7 @@ def cut(ids: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
     """``piece, start, length, crc32`` of a document's ids; only the first piece may be shorter than ``length``."""
     total, start, piece = len(ids) // 4, 0, 0
     while start < total:
-        end = start + (total - start) % length or start + length
+        end = start + ((total - start) % length or length)
         yield piece, start, end - start, zlib.crc32(ids[4 * start : 4 * end])
         start, piece = end, piece + 1
 

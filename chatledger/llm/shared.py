@@ -31,9 +31,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(df: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """Have ``df``, a stored table of a few short columns, broadcast in joins if it has at most ``most`` rows; else Spark shuffles both sides."""
+    return F.broadcast(df) if df.count() <= most else df
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and leave every other character as it is."""
-    return F.translate(text, _UPPER, _LOWER)
+    only_ascii = F.octet_length(text) == F.length(text)
+    return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
 
 
 def per_worker(spark: SparkSession, value: T) -> Callable[[], T]:
