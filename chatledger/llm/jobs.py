@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatledger.llm import exact_dedup, main_text, mixing, nearest, packing, secret_scan, simhash, toxicity, url_filter
+from chatledger.llm import exact_dedup, katz, main_text, mixing, nearest, packing, secret_scan, simhash, toxicity, url_filter
 from chatledger.sources.tables import read_table
 
 URL_RULES = [
@@ -72,6 +72,11 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *map(count, base), digest.alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
 
 
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a model of nine tenths of them."""
+    return katz.score_texts(read_table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0)
+
+
 def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     return nearest.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
