@@ -27,7 +27,7 @@ from chatledger.llm.shared import per_worker, saved
 #: Pieces that one task packs; each task leaves a few sequences partly empty.
 PIECES_PER_TASK = 100_000
 #: Space-delimited strings whose tokens a worker remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED = f"{PIECES}, sequence_id long, offset long"
