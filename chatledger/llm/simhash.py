@@ -23,7 +23,7 @@ from chatledger.llm.shared import saved
 from chatledger.operators.components import connected_components
 
 #: Fingerprints in a shard, about; and in a leaf, where all are compared.
-PER_SHARD, PER_LEAF = 20_000, 400
+PER_SHARD, PER_LEAF = 100_000, 400
 #: Fingerprints that the upper tree is fitted to.
 SAMPLE = 20_000
 
