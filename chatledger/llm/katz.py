@@ -30,7 +30,7 @@ from chatledger.llm.golomb import decode, encode
 from chatledger.llm.shared import saved
 
 #: Tokens that a chunk holds, about, and that one part of the model should own.
-PER_CHUNK, PER_PART = 2_000_000, 4_000_000
+PER_CHUNK, PER_PART = 1_250_000, 2_000_000
 #: Pair counts up to this one are discounted.
 RARE = 5
 #: What a word's count is raised by in the distribution that has no context.
