@@ -39,7 +39,15 @@ def whole_units_between(unit: str, start: ColumnLike, end: ColumnLike) -> Column
     ``unit`` is ``SECOND``, ``MINUTE`` or ``HOUR``.  For ``timestamp_ntz``
     inputs the result does not depend on the session time zone.
     """
-    return F.timestamp_diff(unit, as_col(start), as_col(end))
+    micros = micros_between(start, end)
+    length = F.lit({"SECOND": 1, "MINUTE": 60, "HOUR": 3600}[unit] * 1_000_000)
+    return ((micros - micros % length) / length).cast("long")
+
+
+def micros_between(start: ColumnLike, end: ColumnLike) -> Column:
+    """Microseconds from ``start`` to ``end``; subtracting, unlike ``timestamp_diff``, ignores the session's clock changes."""
+    interval = (as_col(end) - as_col(start)).cast("interval second")
+    return (interval.cast("decimal(24,6)") * 1_000_000).cast("long")
 
 
 def seconds_between(start: ColumnLike, end: ColumnLike) -> Column:

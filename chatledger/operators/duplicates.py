@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatledger.functions.timeparts import week_label
+from chatledger.functions.timeparts import week_label, whole_units_between
 from chatledger.operators.components import connected_components
 from chatledger.operators.updates import add_column_if_missing, backfill_nulls, update_where
 
@@ -48,7 +48,7 @@ def apply_duplicate_flag(df: DataFrame, repeated_ids: DataFrame, column: str = "
 
 def duplicate_gap_histogram(copy_pairs: DataFrame) -> DataFrame:
     """Pairs per whole-minute gap (``gap_minutes``, ``cnt``), ascending."""
-    gap = F.timestamp_diff("MINUTE", F.col("time_1"), F.col("time_2"))
+    gap = whole_units_between("MINUTE", "time_1", "time_2")
     return (
         copy_pairs.groupBy(gap.alias("gap_minutes"))
         .agg(F.count(F.lit(1)).alias("cnt"))

@@ -159,8 +159,9 @@ def weekly_user_sketches(ms: DataFrame, since: str = USERS_SINCE, lg_config_k: i
     """
     rows = ms.where(_on_or_after_date("inserted_at", since)).select(
         week_label("inserted_at").alias("week"),
-        contact_user().alias("user"),
-        F.when(F.col("direction") == "inbound", F.col("masked_from_addr")).alias("_active_user"),
+        # Sketches leave out empty strings, so each address gets a first letter.
+        F.concat(F.lit("a"), contact_user()).alias("user"),
+        F.when(F.col("direction") == "inbound", F.concat(F.lit("a"), F.col("masked_from_addr"))).alias("_active_user"),
     )
     return rows.groupBy("week").agg(
         F.hll_sketch_agg("user", lg_config_k).alias("total_sketch"),
@@ -263,12 +264,13 @@ def reply_latency_histogram(messages: DataFrame, partitions: int | None = None)
     line to the user, a reply is an inbound message from that user to that
     line recorded strictly later.  ``reply_hours`` is the gap to the first
     such reply in whole hours truncated toward zero, NULL when the user never
-    replied; ``messages`` counts distinct outbound ids.
+    replied or an address is missing; ``messages`` counts distinct outbound ids.
     """
     d = F.col("direction")
     outbound = (d == "outbound")
-    events = messages.where(d.isin("inbound", "outbound") & F.col("inserted_at").isNotNull()
-                            & F.col("masked_from_addr").isNotNull() & F.col("masked_addressees").isNotNull()).select(
+    known = F.col("inserted_at").isNotNull() & F.col("masked_from_addr").isNotNull() & F.col("masked_addressees").isNotNull()
+    unknown = messages.where(outbound & F.col("inserted_at").isNotNull() & ~known).select("uuid", F.lit(None).cast("long").alias("reply_hours"))
+    events = messages.where(d.isin("inbound", "outbound") & known).select(
         "uuid", "inserted_at", outbound.alias("_out"),
         F.when(outbound, F.concat_ws("\u0000", "masked_from_addr", "masked_addressees"))
         .otherwise(F.concat_ws("\u0000", "masked_addressees", "masked_from_addr")).alias("_conversation"),
@@ -278,4 +280,4 @@ def reply_latency_histogram(messages: DataFrame, partitions: int | None = None)
     gaps = answered.where(F.col("_out")).select(
         "uuid", F.when(F.col("_next_reply").isNotNull(),
                        F.floor((F.col("_next_reply") - F.col("_t")) / F.lit(3_600_000_000))).cast("long").alias("reply_hours"))
-    return gaps.distinct().groupBy("reply_hours").agg(F.count(F.lit(1)).alias("messages"))
+    return gaps.unionByName(unknown).distinct().groupBy("reply_hours").agg(F.count(F.lit(1)).alias("messages"))

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatledger.functions.similarity import jaccard
+from chatledger.functions.timeparts import micros_between, whole_units_between
 
 PAIR_COLUMNS = ("uuid_1", "uuid_2", "content_1", "content_2", "similarity", "time_1", "time_2")
 _EPOCH = "1970-01-01 00:00:00"
@@ -34,7 +35,7 @@ _EPOCH = "1970-01-01 00:00:00"
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a ``timestamp_ntz`` (time-zone independent)."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
+    return micros_between(F.lit(_EPOCH).cast("timestamp_ntz"), ts)
 
 
 def candidate_pairs(messages: DataFrame, keys: Sequence[str], within_seconds: int,
@@ -67,7 +68,7 @@ def candidate_pairs(messages: DataFrame, keys: Sequence[str], within_seconds: in
     joined = earlier.join(later, on=[*keys, "_bucket"], how="inner").where(
         (F.col("uuid_1") != F.col("uuid_2"))
         & (F.col("time_1") < F.col("time_2"))
-        & (F.timestamp_diff("SECOND", F.col("time_1"), F.col("time_2")) <= F.lit(within_seconds))
+        & (whole_units_between("SECOND", "time_1", "time_2") <= F.lit(within_seconds))
     )
     return joined.select("uuid_1", "uuid_2", "content_1", "content_2", "time_1", "time_2")
 

@@ -105,7 +105,8 @@ def next_value_within_key(df: DataFrame, key: str, order: str, value: str, parti
     n_parts = _partition_count(df, partitions)
     ranged = df.repartitionByRange(n_parts, F.col(key).asc_nulls_first(), F.col(order).asc_nulls_first()) \
         .withColumn("_pid", F.spark_partition_id())
-    later = Window.partitionBy("_pid", key).orderBy(order).rangeBetween(1, Window.unboundedFollowing)
+    # From the latest row down, so that the window only ever grows.
+    later = Window.partitionBy("_pid", key).orderBy(F.col(order).desc()).rangeBetween(Window.unboundedPreceding, -1)
     local = catalog.checkpoint(ranged.withColumn("_local_next", F.min(value).over(later)))
 
     bounds = local.groupBy("_pid").agg(F.min(key).alias("_first_key"), F.max(key).alias("_last_key"))

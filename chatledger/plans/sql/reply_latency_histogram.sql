@@ -1,4 +1,4 @@
--- Distinct outbound ids per whole hour until the user's first later reply to the same line (NULL: no reply).
+-- Distinct outbound ids per whole hour until the user's first later reply to the same line (NULL: no reply, or no address).
 WITH m AS (
   SELECT * FROM raw_messages
   WHERE direction IN ('inbound', 'outbound') AND masked_from_addr IS NOT NULL
@@ -15,5 +15,8 @@ WITH m AS (
   SELECT DISTINCT uuid,
          CAST(floor((epoch_us(reply) - epoch_us(inserted_at)) / 3600000000.0) AS BIGINT) AS reply_hours
   FROM g
+  UNION
+  SELECT uuid, NULL FROM raw_messages
+  WHERE direction = 'outbound' AND inserted_at IS NOT NULL AND (masked_from_addr IS NULL OR masked_addressees IS NULL)
 )
 SELECT reply_hours, count(*) AS messages FROM h GROUP BY 1

@@ -113,7 +113,6 @@ def refresh_tables(spark: SparkSession, messages: DataFrame, statuses: DataFrame
     """
     catalog.ensure_namespace(spark, namespace)
     ms_table = catalog.qualified(namespace, MESSAGE_STATUS)
-    catalog.recover_staged(spark, ms_table)
     repeated = dup.repeated_message_ids(pairs.similar_pairs(messages))
     flagged = dup.apply_duplicate_flag(lifecycle.message_status(messages, statuses), repeated)
     catalog.load_overwrite(flagged, ms_table)
@@ -204,6 +203,8 @@ def append_messages(spark: SparkSession, table: str, batch: DataFrame, statuses:
     candidates = recent.unionByName(new_rows)
     new_ids = new_rows.select("uuid").distinct()
     repeats = dup.repeated_message_ids(pairs.similar_pairs(candidates, within_seconds), threshold)
+    if "is_duplicate" in stored.columns:  # a message that repeated an earlier one long ago still does
+        repeats = repeats.unionByName(stored.where(~F.col("is_duplicate")).select("uuid")).distinct()
     repeats = repeats.join(new_ids, "uuid", "left_semi")
     relevant = statuses.join(new_ids.select(F.col("uuid").alias("message_uuid")), "message_uuid", "left_semi")
     ms = lifecycle.message_status(new_rows, relevant)

@@ -1,9 +1,8 @@
 """Catalog namespaces and table writes: full refresh, create-once, rewrite.
 
-Parquet tables cannot be updated in place, and Spark refuses to overwrite a
-table that the same plan reads.  Updates are therefore expressed as new
-table contents computed from the old ones, staged under a side name and then
-written over the table (:func:`rewrite_table`), or -- for a partitioned table
+Parquet tables cannot be updated in place.  Updates are therefore expressed as new
+table contents computed from the old ones, written to a new folder that the
+table then points to (:func:`rewrite_table`), or -- for a partitioned table
 -- as a dynamic overwrite of only the partitions that change.
 """
 
@@ -15,8 +14,6 @@ from typing import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-STAGED_SUFFIX = "__staged"
-
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Reliable checkpoint to the session's checkpoint folder, computing ``df`` once.
@@ -70,20 +67,49 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
-def load_overwrite(df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
-    """Full refresh: replace ``table`` with ``df``; loading twice leaves one copy."""
-    writer = df.write.mode("overwrite").format("parquet")
+def _write_version(df: DataFrame, table: str, partition_by: list[str] | None) -> str:
+    """Write ``df`` in full to a new folder beside the table's others; returns its path."""
+    spark = df.sparkSession
+    namespace, _, name = table.rpartition(".")
+    home = spark.catalog.getDatabase(namespace or spark.catalog.currentDatabase()).locationUri
+    path = f"{home.rstrip('/')}/{name}-{_uuid.uuid4().hex}"
+    df.write.partitionBy(*(partition_by or [])).parquet(path)
+    return path
+
+
+def _create_over(df: DataFrame, table: str, path: str, partition_by: list[str] | None) -> None:
+    spark = df.sparkSession
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    partitions = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitions} LOCATION '{path}'")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(table)
+        spark.catalog.recoverPartitions(table)
+
+
+def load_overwrite(df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
+    """Full refresh: replace ``table`` with ``df``, which may read ``table`` itself.
+
+    The new contents are complete in a folder of their own before the table points to
+    them, so a write that fails or stops leaves the old contents, and a rerun
+    starts afresh.  Folders of earlier versions stay for readers that still use them.
+    """
+    spark = df.sparkSession
+    path = _write_version(df, table, partition_by)
+    if table_exists(spark, table):
+        same = [(f.name, f.dataType) for f in spark.table(table).schema] == [(f.name, f.dataType) for f in df.schema]
+        if same and not partition_by and not _partition_columns(spark, table):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
+            return
+        spark.sql(f"DROP TABLE {table}")
+    _create_over(df, table, path, partition_by)
 
 
 def materialize(df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
     """Create-table-as-select: fails, writing nothing, if ``table`` already exists."""
-    writer = df.write.mode("errorifexists").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(table)
+    if table_exists(df.sparkSession, table):
+        raise ValueError(f"table {table} already exists")
+    _create_over(df, table, _write_version(df, table, partition_by), partition_by)
 
 
 def add_column_if_missing(spark: SparkSession, table: str, name: str, sql_type: str) -> bool:
@@ -101,40 +127,13 @@ def _partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
-def _publish(spark: SparkSession, staged: str, table: str) -> None:
-    """Overwrite ``table`` with the complete staged copy, then drop the staged copy."""
-    load_overwrite(spark.table(staged), table, _partition_columns(spark, staged) or None)
-    spark.sql(f"DROP TABLE {staged}")
-
-
-def recover_staged(spark: SparkSession, table: str) -> None:
-    """Finish a rewrite that stopped after its staged copy was complete.
-
-    A staged table is registered only once its write succeeded, so when one
-    exists it holds the full new contents and is published again.
-    """
-    staged = table + STAGED_SUFFIX
-    if table_exists(spark, staged):
-        _publish(spark, staged, table)
-
-
 def rewrite_table(spark: SparkSession, table: str, transform: Callable[[DataFrame], DataFrame],
                   partition_by: list[str] | None = None) -> None:
-    """Replace the contents of ``table`` with ``transform(current contents)``.
-
-    The new contents are written in full under ``<table>__staged`` first --
-    Spark cannot overwrite a table the same plan reads -- and then copied over
-    the table, after which the staged copy (made here) is dropped.  A stop at
-    any point leaves the old contents or a complete staged copy, which the next
-    rewrite or refresh publishes first.  The table keeps its partition
-    columns unless ``partition_by`` says otherwise.
+    """Replace the contents of ``table`` with ``transform(current contents)``, as :func:`load_overwrite` does.
+
+    The table keeps its partition columns unless ``partition_by`` says otherwise.
     """
-    recover_staged(spark, table)
-    if partition_by is None:
-        partition_by = _partition_columns(spark, table)
-    staged = table + STAGED_SUFFIX
-    materialize(transform(spark.table(table)), staged, partition_by)
-    _publish(spark, staged, table)
+    load_overwrite(transform(spark.table(table)), table, _partition_columns(spark, table) if partition_by is None else partition_by)
 
 
 def overwrite_partitions(df: DataFrame, table: str) -> None:

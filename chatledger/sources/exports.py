@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import posixpath
 import sys
 import zipfile
@@ -26,12 +27,16 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # The decoders run in executor Python workers.  Pickling this module's
 # functions by value means executors need only the standard library and
 # pyarrow, not an installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Decoded records that leave a task at once.
+ROWS_PER_BATCH = 5_000
+
 DECODED_SCHEMA = "path string, row_number long, cells map<string,string>"
 HEADER_SCHEMA = "path string, names array<string>"
 _ARROW_DECODED = pa.schema([
@@ -53,28 +58,30 @@ _PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
 def _csv_records(body: bytes) -> Iterator[list[str]]:
     """RFC 4180 records of one UTF-8 file; quoted fields keep commas, quotes and line breaks."""
+    csv.field_size_limit(sys.maxsize)
     text = body.decode("utf-8-sig")
     for record in csv.reader(io.StringIO(text, newline=""), strict=False):
         if record:
             yield record
 
 
+def _record_batches(records: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """Decoded ``path, row_number, cells`` in batches of bounded size, however large a file is."""
+    while rows := list(itertools.islice(records, ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _ARROW_DECODED)], schema=_ARROW_DECODED)
+
+
 def _decode_csv_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths, rows, cells = [], [], []
-        for path, body in zip(batch.column("path").to_pylist(), batch.column("body").to_pylist()):
-            records = _csv_records(body)
-            header = next(records, None)
-            if header is None:
-                continue
-            for n, record in enumerate(records, start=1):
-                paths.append(path)
-                rows.append(n)
-                cells.append([(name, (record[i] if i < len(record) and record[i] != "" else None))
-                              for i, name in enumerate(header)])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(paths, pa.string()), pa.array(rows, pa.int64()),
-             pa.array(cells, pa.map_(pa.string(), pa.string()))], schema=_ARROW_DECODED)
+    def decoded() -> Iterator[tuple]:
+        for batch in batches:
+            for path, body in zip(batch.column("path"), batch.column("body")):
+                records = _csv_records(body.as_py())
+                header = next(records, [])
+                for n, record in enumerate(records, start=1):
+                    yield path.as_py(), n, [(name, (record[i] if i < len(record) and record[i] != "" else None))
+                                            for i, name in enumerate(header)]
+
+    yield from _record_batches(decoded())
 
 
 def _csv_header_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,9 +101,14 @@ def csv_files(sheet_files: DataFrame, tab: str) -> DataFrame:
     return sheet_files.where((F.col("format") == "csv") & (F.col("tab") == tab)).select("path", "body")
 
 
+def _spread(files: DataFrame) -> DataFrame:
+    """Deal files to tasks one by one; a scan would leave many small files, slow to decode, in one task."""
+    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
+
+
 def decode_csv(sheet_files: DataFrame, tab: str) -> DataFrame:
     """One row per CSV record of the ``tab`` files: ``path, row_number, cells``."""
-    return csv_files(sheet_files, tab).mapInArrow(_decode_csv_batches, DECODED_SCHEMA)
+    return _spread(csv_files(sheet_files, tab)).mapInArrow(_decode_csv_batches, DECODED_SCHEMA)
 
 
 def csv_header_names(sheet_files: DataFrame, tab: str) -> DataFrame:
@@ -118,8 +130,8 @@ def _column_index(ref: str) -> int:
 
 
 def _text_of(node) -> str:
-    """Concatenated ``<t>`` text of a shared-string item or inline string (rich runs included)."""
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN_NS}t"))
+    """Concatenated ``<t>`` text of a shared-string item or inline string (rich runs included, phonetic guides not)."""
+    return "".join(t.text or "" for part in node if part.tag != f"{_MAIN_NS}rPh" for t in part.iter(f"{_MAIN_NS}t"))
 
 
 def _sheet_path(zf: zipfile.ZipFile, sheet_name: str) -> str | None:
@@ -179,24 +191,15 @@ def _sheet_rows(body: bytes, sheet_name: str) -> Iterator[dict[int, str | None]]
 
 
 def _decode_xlsx_batches(sheet_name: str):
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            paths, rows, cells = [], [], []
-            for path, body in zip(batch.column("path").to_pylist(), batch.column("body").to_pylist()):
-                sheet = _sheet_rows(body, sheet_name)
-                header = next(sheet, None)
-                if header is None:
-                    continue
-                names = {i: name for i, name in header.items() if name}
+            for path, body in zip(batch.column("path"), batch.column("body")):
+                sheet = _sheet_rows(body.as_py(), sheet_name)
+                names = {i: name for i, name in next(sheet, {}).items() if name}
                 for n, values in enumerate(sheet, start=1):
-                    paths.append(path)
-                    rows.append(n)
-                    cells.append([(name, (values.get(i) if values.get(i) != "" else None))
-                                  for i, name in sorted(names.items())])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(paths, pa.string()), pa.array(rows, pa.int64()),
-                 pa.array(cells, pa.map_(pa.string(), pa.string()))], schema=_ARROW_DECODED)
-    return decode
+                    yield path.as_py(), n, [(name, (values.get(i) if values.get(i) != "" else None)) for i, name in sorted(names.items())]
+
+    return lambda batches: _record_batches(decoded(batches))
 
 
 def _xlsx_header_batches(sheet_name: str):
@@ -219,7 +222,7 @@ def xlsx_files(sheet_files: DataFrame) -> DataFrame:
 
 def decode_workbooks(sheet_files: DataFrame, sheet_name: str) -> DataFrame:
     """One row per data row of the ``sheet_name`` tab of every workbook: ``path, row_number, cells``."""
-    return xlsx_files(sheet_files).mapInArrow(_decode_xlsx_batches(sheet_name), DECODED_SCHEMA)
+    return _spread(xlsx_files(sheet_files)).mapInArrow(_decode_xlsx_batches(sheet_name), DECODED_SCHEMA)
 
 
 def workbook_header_names(sheet_files: DataFrame, sheet_name: str) -> DataFrame:
@@ -293,20 +296,23 @@ def read_upload_folder(spark, folder: str, csv_tab: str | None = None) -> DataFr
     """A folder of exported ``.xlsx`` / ``.csv`` files as rows in the ``sheet_files`` layout.
 
     Files are listed and read by Spark's ``binaryFile`` source (recursively),
-    so the decoders above apply unchanged.  ``csv_tab`` names the tab the CSV
-    files hold; without it a CSV file's tab is taken from its name
-    (``messages_*`` or ``statuses_*``).
+    so the decoders above apply unchanged.  Names may be anything and extensions in either
+    case.  ``csv_tab`` names the tab the CSV files hold; without it a file's header
+    tells, and reading fails with the file's path if the header fits neither tab.
     """
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.{xlsx,csv}")
+        .option("pathGlobFilter", "*.{[xX][lL][sS][xX],[cC][sS][vV]}")
         .load(folder)
     )
     name = F.lower(F.element_at(F.split(F.col("path"), "/"), -1))
     fmt = F.when(name.endswith(".xlsx"), F.lit("xlsx")).otherwise(F.lit("csv"))
-    inferred = (F.when(name.startswith("messages"), F.lit("Messages"))
-                .when(name.startswith("statuses"), F.lit("Statuses")))
+    first_line = F.regexp_extract(F.decode(F.substring("content", 1, 10_000), "UTF-8"), r"^\uFEFF?([^\r\n]*)", 1)
+    names = F.split(F.translate(first_line, '"', ""), ",")
+    inferred = (F.when(F.array_contains(names, "message_uuid"), F.lit("Statuses"))
+                .when(F.array_contains(names, "uuid"), F.lit("Messages"))
+                .otherwise(F.raise_error(F.concat(F.lit("neither messages nor statuses: "), F.col("path")))))
     tab = F.when(fmt == "csv", F.lit(csv_tab) if csv_tab else inferred)
     return files.select(
         F.col("path"), fmt.alias("format"), tab.alias("tab"), F.col("content").alias("body"),
@@ -314,23 +320,13 @@ def read_upload_folder(spark, folder: str, csv_tab: str | None = None) -> DataFr
     )
 
 
-def ingest_csv(spark, path: str, schema: str, line_sep: str = "\r\n") -> DataFrame:
-    """CSV exports of one tab read with Spark's CSV source and the declared column types.
+def ingest_csv(spark, path: str, schema: str) -> DataFrame:
+    """CSV exports of one tab with the declared column types, read by header name.
 
-    RFC 4180 quoting: fields may hold commas, doubled quotes and line breaks
-    (``multiLine``), so one file is read by one task; many files read in
-    parallel.  Empty fields are NULL.  Naming the record separator (the
-    exports end records with CR LF) keeps line breaks inside quoted fields
-    exactly as written.
+    Quoted fields may hold commas, doubled quotes and line breaks, which stay as written;
+    records may end in CR LF or LF.  Each file is read by one task, many files in parallel.
+    Empty fields are NULL, and a field that its type can't hold fails the job.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .option("multiLine", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .option("lineSep", line_sep)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-        .csv(path)
-    )
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", F.col("content").alias("body"))
+    decoded = _spread(files).mapInArrow(_decode_csv_batches, DECODED_SCHEMA)
+    return decoded.select(*[F.col("cells")[f.name].cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)])

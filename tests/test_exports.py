@@ -1,3 +1,4 @@
+import pytest
 """Round trips through the CSV and workbook decoders, with files built here."""
 
 import csv
@@ -177,3 +178,22 @@ def test_ingest_csv_reads_quoted_multiline_fields(spark, tmp_path):
               "content string, inserted_at timestamp_ntz")
     got = exports.ingest_csv(spark, str(folder), schema)
     assert sorted((tuple(r) for r in got.collect()), key=repr) == sorted((tuple(r) for r in ROWS), key=repr)
+
+
+def test_any_name_line_end_and_length_loads_in_full(spark, tmp_path):
+    """Invented exports; one field is longer than Python's CSV reader accepts by default."""
+    head = "uuid,direction,masked_from_addr,masked_addressees,content,inserted_at"
+    rows = [f'{i},inbound,a,b,"{text}",2024-01-01 00:00:0{i}' for i, text in enumerate(["one\ntwo", "x" * 140_000, "three"])]
+    (tmp_path / "Export - März.CSV").write_bytes("\n".join([head, *rows[:2]]).encode("utf-8-sig"))
+    (tmp_path / "b.csv").write_bytes("\r\n".join([head, rows[2]]).encode())
+    assert sorted(len(r.content) for r in exports.csv_messages(exports.read_upload_folder(spark, str(tmp_path))).collect()) == [5, 7, 140_000]
+    assert exports.ingest_csv(spark, str(tmp_path), "uuid long, content string").where("length(content) = 7").first().content == "one\ntwo"
+    (tmp_path / "other.csv").write_text("a,b\n1,2\n")
+    with pytest.raises(Exception, match="other.csv"):
+        exports.read_upload_folder(spark, str(tmp_path)).collect()
+
+
+def test_phonetic_guides_are_not_text():
+    ns = exports._MAIN_NS[1:-1]
+    item = exports.ElementTree.fromstring(f'<si xmlns="{ns}"><r><t>A</t></r><r><t>B</t></r><rPh sb="0" eb="1"><t>zz</t></rPh></si>')
+    assert exports._text_of(item) == "AB"

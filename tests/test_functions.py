@@ -123,3 +123,14 @@ def test_whole_units_ignore_session_zone(spark):
         assert df.select(whole_units_between("SECOND", "s", "e")).first()[0] == 4200
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_elapsed_time_ignores_clock_changes(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = spark.sql("SELECT timestamp_ntz'2024-03-10 01:30:00' a, timestamp_ntz'2024-03-10 02:30:00' b, timestamp_ntz'2024-03-10 03:30:00.9' c")
+        found = times.select(whole_units_between("SECOND", "a", "b"), whole_units_between("SECOND", "b", "c"), whole_units_between("HOUR", "c", "a")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(found) == (3600, 3600, -2)

@@ -136,11 +136,12 @@ def test_rewrite_keeps_partitioning(spark, ns):
     assert sorted(tuple(r) for r in spark.table(table).collect()) == [("a", 10, "2024-01"), ("b", 20, "2024-02")]
 
 
-def test_rewrite_after_a_stop_publishes_the_staged_copy(spark, ns):
+def test_a_failed_write_leaves_the_old_table(spark, ns):
     table = f"{ns}.kv"
-    catalog.materialize(spark.createDataFrame([("a", 1)], "k string, v long"), table)
-    # a rewrite that stopped after writing its staged copy in full
-    catalog.materialize(spark.createDataFrame([("a", 2)], "k string, v long"), table + catalog.STAGED_SUFFIX)
+    catalog.load_overwrite(spark.createDataFrame([("a", 1)], "k string, v long"), table)
+    with pytest.raises(Exception, match="stopped"):
+        catalog.rewrite_table(spark, table, lambda t: t.withColumn("v", F.raise_error(F.lit("stopped")).cast("long")))
+    assert [tuple(r) for r in spark.table(table).collect()] == [("a", 1)]
+    spark.createDataFrame([("b", 5)], "k string, v long").write.insertInto(table)
     catalog.rewrite_table(spark, table, lambda t: t.withColumn("v", F.col("v") + 10))
-    assert [tuple(r) for r in spark.table(table).collect()] == [("a", 12)]
-    assert not catalog.table_exists(spark, table + catalog.STAGED_SUFFIX)
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == [("a", 11), ("b", 15)]
