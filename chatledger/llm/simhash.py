@@ -5,12 +5,20 @@ fingerprint as vantage point and splits the others at a radius around it.  By th
 triangle inequality two fingerprints within ``reach`` bits of each other can only
 be separated if the outer one lies within ``reach`` of the border.  Those
 outer ones go to both sides, and each side is then searched by itself.  The upper
-part of the tree deals the fingerprints to shards; each shard continues it in memory.
+part of a tree deals the fingerprints to shards; each shard continues it in memory.
+
+Distances between unrelated fingerprints hardly vary, so a border a few bits wide
+holds a good part of them, at every level anew.  Four trees avoid that: each
+measures distances on one quarter of the bits, where two fingerprints that differ in
+``reach`` bits are, in one quarter at least, within ``reach // 4``.  For up to three bits
+the border is empty and every tree holds each fingerprint once.  Where a
+quarter tells too few fingerprints apart, its tree goes on with distances on all bits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,9 +31,13 @@ from chatledger.llm.shared import saved
 from chatledger.operators.components import connected_components
 
 #: Fingerprints in a shard, about; and in a leaf, where all are compared.
-PER_SHARD, PER_LEAF = 100_000, 400
-#: Fingerprints that the upper tree is fitted to.
-SAMPLE = 20_000
+PER_SHARD, PER_LEAF = 50_000, 400
+#: Fingerprints that the upper trees are fitted to.
+SAMPLE = 100_000
+
+#: The bits that each tree measures distances on.
+QUARTERS = [np.uint64(0xFFFF << at) for at in (0, 16, 32, 48)]
+ALL_BITS = np.uint64(0xFFFF_FFFF_FFFF_FFFF)
 
 _BYTES = (np.arange(8) * 256).astype(np.int64)
 _BITS = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(np.int64)
@@ -58,40 +70,56 @@ def _distance(prints: np.ndarray, to: np.ndarray) -> np.ndarray:
     return np.bitwise_count(prints ^ to)
 
 
-def _split(prints: np.ndarray, reach: int) -> tuple[np.uint64, int, np.ndarray, np.ndarray] | None:
-    """Vantage point, radius, and who goes inside and outside; None if the set hardly shrinks."""
+class Border(NamedTuple):
+    """Where a node splits: at ``radius`` around ``vantage``; up to ``width`` further out, fingerprints go to both sides."""
+
+    bits: np.uint64
+    vantage: np.uint64
+    radius: int
+    width: int
+
+    def sides(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distance = _distance(prints & self.bits, self.vantage & self.bits)
+        return distance <= self.radius + self.width, distance > self.radius
+
+
+def _split(prints: np.ndarray, quarter: np.uint64, reach: int) -> Border | None:
+    """A border on the tree's quarter of the bits, or else on all bits; None if the set hardly shrinks by either."""
     vantage = prints[len(prints) // 2]
-    distance = _distance(prints, vantage)
-    radius = int(np.median(distance))
-    inside, outside = distance <= radius + reach, distance > radius
-    return (vantage, radius, inside, outside) if max(inside.mean(), outside.mean()) < 0.95 else None
+    for bits, width in ((quarter, reach // len(QUARTERS)), (ALL_BITS, reach)):
+        border = Border(bits, vantage, int(np.median(_distance(prints & bits, vantage & bits))), width)
+        if max(side.mean() for side in border.sides(prints)) < 0.95:
+            return border
+    return None
+
 
+def plant(sample: np.ndarray, expected: float, reach: int) -> list[tuple[Border, int, int] | np.uint64]:
+    """The upper trees as one list of nodes, the four roots first.
 
-def plant(sample: np.ndarray, expected: float, reach: int) -> list[tuple]:
-    """The upper tree as a list of nodes ``(vantage, radius, inside, outside)`` or ``()`` for a shard."""
-    nodes: list[tuple] = [()]
-    todo = [(0, sample, expected)]
+    A node holds its border and the places of its inner and outer side, a shard just its tree's quarter.
+    """
+    nodes: list[tuple[Border, int, int] | np.uint64] = list(QUARTERS)
+    todo = [(at, sample, expected) for at in range(len(QUARTERS))]
     while todo:
         at, own, size = todo.pop()
-        if size > PER_SHARD and len(own) >= 50 and (parts := _split(own, reach)):
-            vantage, radius, inside, outside = parts
-            nodes[at] = (vantage, radius, len(nodes), len(nodes) + 1)
-            todo += [(len(nodes), own[inside], size * inside.mean()), (len(nodes) + 1, own[outside], size * outside.mean())]
-            nodes += [(), ()]
+        quarter = nodes[at]
+        if size > PER_SHARD and len(own) >= 20 and (border := _split(own, quarter, reach)):
+            nodes[at] = (border, len(nodes), len(nodes) + 1)
+            todo += [(len(nodes) + i, own[side], size * side.mean()) for i, side in enumerate(border.sides(own))]
+            nodes += [quarter, quarter]
     return nodes
 
 
-def deal(tree: list[tuple], prints: np.ndarray, reach: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The shards that fingerprints belong to, with their members."""
-    todo = [(0, prints)]
+def deal(trees: list[tuple[Border, int, int] | np.uint64], prints: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The shards of all four trees that fingerprints belong to, with their members."""
+    todo = [(at, prints) for at in range(len(QUARTERS))]
     while todo:
         at, own = todo.pop()
-        if not tree[at]:
+        if not isinstance(trees[at], tuple):
             yield at, own
         elif len(own):
-            vantage, radius, inside, outside = tree[at]
-            distance = _distance(own, vantage)
-            todo += [(inside, own[distance <= radius + reach]), (outside, own[distance > radius])]
+            border, *places = trees[at]
+            todo += [(place, own[side]) for place, side in zip(places, border.sides(own))]
 
 
 def _lowest_linked(prints: np.ndarray, reach: int) -> np.ndarray:
@@ -106,14 +134,14 @@ def _lowest_linked(prints: np.ndarray, reach: int) -> np.ndarray:
         lowest = new
 
 
-def links(prints: np.ndarray, reach: int) -> np.ndarray:
-    """Pairs that connect what lies within ``reach`` bits: a star for each component of a leaf, not all pairs."""
+def links(prints: np.ndarray, quarter: np.uint64, reach: int) -> np.ndarray:
+    """Pairs that connect what a shard holds within ``reach`` bits: a star for each component of a leaf, not all pairs."""
     todo, found = [prints], [np.empty((0, 2), np.uint64)]
     while todo:
         own = todo.pop()
-        parts = _split(own, reach) if len(own) > PER_LEAF else None
-        if parts:
-            todo += [own[parts[2]], own[parts[3]]]
+        border = _split(own, quarter, reach) if len(own) > PER_LEAF else None
+        if border:
+            todo += [own[side] for side in border.sides(own)]
         elif len(own) > 1:
             close = _distance(own[:, None], own) <= reach if len(own) <= PER_LEAF else None
             some = own if close is None else own[close.sum(axis=1) > 1]
@@ -127,15 +155,16 @@ def linked_fingerprints(prints: DataFrame, reach: int) -> DataFrame:
     """Edges ``src, dst`` that connect all distinct values of ``print`` within ``reach`` bits of each other."""
     count = prints.count()
     drawn = prints.orderBy(F.xxhash64("print"), "print").limit(SAMPLE).toPandas()["print"].to_numpy(np.int64).view(np.uint64)
-    tree = plant(drawn, count, reach)
+    trees = plant(drawn, count, reach)
 
     def to_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for shard, own in deal(tree, batch["print"].to_numpy(np.int64).view(np.uint64), reach):
+            for shard, own in deal(trees, batch["print"].to_numpy(np.int64).view(np.uint64)):
                 yield pd.DataFrame({"shard": shard, "print": own.view(np.int64)})
 
     def search(shard: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(links(np.sort(shard["print"].to_numpy(np.int64).view(np.uint64)), reach).view(np.int64), columns=["src", "dst"])
+        own = np.sort(shard["print"].to_numpy(np.int64).view(np.uint64))
+        return pd.DataFrame(links(own, trees[shard["shard"].iloc[0]], reach).view(np.int64), columns=["src", "dst"])
 
     return prints.select("print").mapInPandas(to_shards, "shard int, print long").groupBy("shard").applyInPandas(search, "src long, dst long")
 

@@ -81,14 +81,15 @@ def test_near_copies_match_all_pairs(docs):
     assert sum(r.kept for r in found) == len(set(component))
 
 
-def test_vantage_point_trees_lose_no_link():
+@pytest.mark.parametrize("reach", [3, 5])
+def test_vantage_point_trees_lose_no_link(reach):
     draw = np.random.default_rng(2)
     prints = draw.integers(0, 1 << 63, 6000, dtype=np.uint64)
     near = prints[:2000] ^ (np.uint64(1) << draw.integers(0, 64, 2000, dtype=np.uint64)) ^ (np.uint64(1) << draw.integers(0, 64, 2000, dtype=np.uint64))
     ball = prints[0] ^ (np.uint64(1) << np.arange(64, dtype=np.uint64))[:, None] ^ (np.uint64(1) << np.arange(64, dtype=np.uint64))
     every = np.unique(np.concatenate([prints, near, ball.ravel()]))
-    tree = simhash.plant(every[::3], 200_000, 3)
-    assert len(tree) > 10
+    trees = simhash.plant(every[::3], 200_000, reach)
+    assert len(trees) > 10
 
     def components(pairs):
         up = {}
@@ -101,9 +102,8 @@ def test_vantage_point_trees_lose_no_link():
             up[b] = a
         return {int(x): top(int(x)) for x in every}
 
-    found = np.concatenate([simhash.links(own, 3) for _, own in simhash.deal(tree, every, 3)])
-    brute = [(x, y) for x in every for y in every[np.bitwise_count(every ^ x) <= 3][:1]]
-    brute += [(x, y) for x in every for y in every[np.bitwise_count(every ^ x) <= 3]]
+    found = np.concatenate([simhash.links(own, trees[shard], reach) for shard, own in simhash.deal(trees, every)])
+    brute = [(x, y) for x in every for y in every[np.bitwise_count(every ^ x) <= reach]]
     assert components(found) == components(brute)
 
 
