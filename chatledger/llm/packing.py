@@ -9,7 +9,7 @@ gaps is what later pieces fit into without waste.
 
 from __future__ import annotations
 
-import os
+import json
 import struct
 import zlib
 from collections.abc import Iterator
@@ -17,59 +17,56 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from chatledger.llm.shared import per_worker, saved
 
 #: Pieces that one task packs; each task leaves a few sequences partly empty.
 PIECES_PER_TASK = 100_000
-#: Space-delimited strings whose tokens a worker remembers before it starts anew.
-REMEMBERED = 800_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED = f"{PIECES}, sequence_id long, offset long"
 
 
 class Tokens:
-    """Token ids of texts as little-endian 32-bit integers, from a tokenizer file of byte-level BPE.
+    """Token ids of texts as little-endian 32-bit integers, from a ``tokenizers`` file of byte-level BPE.
 
-    Texts repeat their words, so the ids of each space-delimited string are
-    remembered.  That gives the tokenizer's own result because its pattern never
-    joins two words, and begins a new token at a space -- but for a space between
-    two other white-space characters or before the end, where the whole text is encoded at once.
+    ``tiktoken`` does the encoding with the file's vocabulary, as that takes a third of the time.  Its ids
+    are the same where vocabulary ids follow the order of merges, as is usual.  Where its pattern
+    matching runs out of stack, over a million white-space characters in a row, ``tokenizers`` itself encodes the text.
     """
 
-    _INSEPARABLE = regex.compile(r"\s (?!\S)")
+    #: How byte-level BPE splits a text before merging.
+    PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
     def __init__(self, path: str) -> None:
-        self.path, self.known, self._tokenizer = path, {}, None
+        self.path, self._fast = path, None
 
     def __reduce__(self):
         return Tokens, (self.path,)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        if self._tokenizer is None:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-            from tokenizers import Tokenizer
-
-            self._tokenizer = Tokenizer.from_file(self.path)
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def _load(self) -> tiktoken.Encoding:
+        with open(self.path, encoding="utf-8") as file:
+            described = json.load(file)
+        special = {t["content"]: t["id"] for t in described["added_tokens"]}
+        # The vocabulary writes printable Latin-1 bytes as themselves, and the others as characters from 256 on.
+        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        others = [b for b in range(256) if b not in printable]
+        byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+        ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in described["model"]["vocab"].items() if t not in special}
+        return tiktoken.Encoding("vocabulary", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def of(self, text: str) -> bytes:
-        if self._INSEPARABLE.search(text):
-            return self._encode([text])[0]
-        first, *rest = text.split(" ")
-        new = [w for w in set(rest) if w not in self.known]
-        if new:
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
-                new = list(set(rest))
-            self.known.update(zip(new, self._encode([f" {w}" for w in new])))
-        return self._encode([first])[0] + b"".join(map(self.known.__getitem__, rest))
+        if self._fast is None:
+            self._fast = self._load()
+        try:
+            return self._fast.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        except ValueError:
+            return np.array(Tokenizer.from_file(self.path).encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def cut(ids: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:

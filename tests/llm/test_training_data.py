@@ -75,7 +75,7 @@ def test_pieces_give_back_every_token(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, draw = Tokenizer.from_file(path), random.Random(3)
     texts = ["".join(draw.choices(["the ", "cat", " ", "\n", "  ", "é", "don't", "12", "\t x", "!?", "😀", " \u00a0 "], k=draw.choice([0, 5, 50, 900]))) for _ in range(300)]
-    rows = [(i, t, "s") for i, t in enumerate(texts)] + [(None, None, None), (400, " ", "x"), (401, "<|endoftext|> a", "x")]
+    rows = [(i, t, "s") for i, t in enumerate(texts)] + [(None, None, None), (400, " ", "x"), (401, "<|endoftext|> a", "x"), (402, "a" + 2_000_000 * " " + "b", "x")]
     found = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string, piece string"), path, length=256).collect()
     pieces, places = {}, {}
     for r in found:
