@@ -45,6 +45,11 @@ def word_tokens(text: ColumnLike) -> Column:
     return F.split(normalized(text), ASCII_NON_WORD, -1)
 
 
+def word_set(text: ColumnLike) -> Column:
+    """The distinct word tokens in order, as one string: equal exactly where the word score is 1."""
+    return F.array_join(F.array_sort(F.array_distinct(word_tokens(text))), " ")
+
+
 def unicode_tokens(text: ColumnLike) -> Column:
     """Non-empty pieces between runs of characters outside letters, marks, digits, ``_``."""
     return F.array_remove(F.split(normalized(text), UNICODE_NON_WORD, -1), "")

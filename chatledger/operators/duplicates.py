@@ -13,14 +13,10 @@ from pyspark.sql import functions as F
 
 from chatledger.functions.timeparts import week_label, whole_units_between
 from chatledger.operators.components import connected_components
+from chatledger.operators.pairs import copy_pairs, similar_pairs
 from chatledger.operators.updates import add_column_if_missing, backfill_nulls, update_where
 
 
-def exact_copy_pairs(pairs: DataFrame) -> DataFrame:
-    """Pairs whose word score is exactly 1: the same text sent again."""
-    return pairs.where(F.col("similarity") == F.lit(1.0))
-
-
 def repeated_message_ids(pairs: DataFrame, threshold: float = 1.0) -> DataFrame:
     """Distinct later-side ids (``uuid``) of pairs scoring at least ``threshold``."""
     return (
@@ -30,6 +26,12 @@ def repeated_message_ids(pairs: DataFrame, threshold: float = 1.0) -> DataFrame:
     )
 
 
+def find_repeats(messages: DataFrame, within_seconds: int = 600, threshold: float = 1.0) -> DataFrame:
+    """Ids (``uuid``) of messages that repeat an earlier one; only a ``threshold`` below 1 needs all pairs scored."""
+    found = copy_pairs(messages, within_seconds) if threshold == 1.0 else similar_pairs(messages, within_seconds)
+    return repeated_message_ids(found, threshold)
+
+
 def apply_duplicate_flag(df: DataFrame, repeated_ids: DataFrame, column: str = "is_duplicate") -> DataFrame:
     """Set FALSE where ``uuid`` is a repeated id and keep other values; then fill NULLs with TRUE.
 

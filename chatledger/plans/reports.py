@@ -217,7 +217,7 @@ def similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_copy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dup.exact_copy_pairs(_pairs(spark, data_dir))
+    return pairs.copy_pairs(read_messages(spark, data_dir))
 
 
 def near_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,35 +240,35 @@ def pair_scores_both(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_message_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dup.repeated_message_ids(_pairs(spark, data_dir))
+    return dup.find_repeats(read_messages(spark, data_dir))
 
 
 def duplicate_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dup.duplicate_gap_histogram(dup.exact_copy_pairs(_pairs(spark, data_dir)))
+    return dup.duplicate_gap_histogram(pairs.copy_pairs(read_messages(spark, data_dir)))
 
 
 def duplicate_rate_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_messages(spark, data_dir)
-    return dup.duplicate_rate_by_week(messages, dup.repeated_message_ids(pairs.similar_pairs(messages)))
+    return dup.duplicate_rate_by_week(messages, dup.find_repeats(messages))
 
 
 def duplicate_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_messages(spark, data_dir)
-    return dup.duplicate_chains(messages, dup.exact_copy_pairs(pairs.similar_pairs(messages)))
+    return dup.duplicate_chains(messages, pairs.copy_pairs(messages))
 
 
 def flag_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """message_status with ``is_duplicate`` (later copies FALSE) and ``is_repeat`` (not stored)."""
     messages, statuses = read_messages(spark, data_dir), read_statuses(spark, data_dir)
     ms = lifecycle.message_status(messages, statuses)
-    return dup.apply_duplicate_flag(ms, dup.repeated_message_ids(pairs.similar_pairs(messages)))
+    return dup.apply_duplicate_flag(ms, dup.find_repeats(messages))
 
 
 def flag_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duplicate flag with the word-score threshold lowered to 0.8."""
     messages, statuses = read_messages(spark, data_dir), read_statuses(spark, data_dir)
     ms = lifecycle.message_status(messages, statuses)
-    return dup.apply_duplicate_flag(ms, dup.repeated_message_ids(pairs.similar_pairs(messages), threshold=0.8))
+    return dup.apply_duplicate_flag(ms, dup.find_repeats(messages, threshold=0.8))
 
 
 def inbound_bigram_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def _namespace(spark: SparkSession, namespace: str | None) -> str:
 
 def store_flagged_message_status(messages: DataFrame, statuses: DataFrame, table: str) -> None:
     """Create ``table`` as message_status with both duplicate flags; fails if it exists."""
-    repeated = dup.repeated_message_ids(pairs.similar_pairs(messages))
+    repeated = dup.find_repeats(messages)
     catalog.materialize(dup.apply_duplicate_flag(lifecycle.message_status(messages, statuses), repeated), table)
 
 
@@ -70,7 +70,7 @@ def flag_stored_duplicates(spark: SparkSession, table: str, within_seconds: int
     catalog.add_column_if_missing(spark, table, "is_duplicate", "BOOLEAN")
 
     def flagged(current: DataFrame) -> DataFrame:
-        repeated = dup.repeated_message_ids(pairs.similar_pairs(current, within_seconds), threshold)
+        repeated = dup.find_repeats(current, within_seconds, threshold)
         return dup.apply_duplicate_flag(current, repeated)
 
     catalog.rewrite_table(spark, table, flagged)
@@ -113,7 +113,7 @@ def refresh_tables(spark: SparkSession, messages: DataFrame, statuses: DataFrame
     """
     catalog.ensure_namespace(spark, namespace)
     ms_table = catalog.qualified(namespace, MESSAGE_STATUS)
-    repeated = dup.repeated_message_ids(pairs.similar_pairs(messages))
+    repeated = dup.find_repeats(messages)
     flagged = dup.apply_duplicate_flag(lifecycle.message_status(messages, statuses), repeated)
     catalog.load_overwrite(flagged, ms_table)
     stored = spark.table(ms_table)
@@ -202,7 +202,7 @@ def append_messages(spark: SparkSession, table: str, batch: DataFrame, statuses:
     recent = stored.where(F.col("inserted_at") >= ntz(horizon)).select(*message_cols)
     candidates = recent.unionByName(new_rows)
     new_ids = new_rows.select("uuid").distinct()
-    repeats = dup.repeated_message_ids(pairs.similar_pairs(candidates, within_seconds), threshold)
+    repeats = dup.find_repeats(candidates, within_seconds, threshold)
     if "is_duplicate" in stored.columns:  # a message that repeated an earlier one long ago still does
         repeats = repeats.unionByName(stored.where(~F.col("is_duplicate")).select("uuid")).distinct()
     repeats = repeats.join(new_ids, "uuid", "left_semi")

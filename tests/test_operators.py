@@ -27,7 +27,7 @@ def messages(spark, rows):
 
 def flags_by_uuid(spark, rows):
     m = messages(spark, rows)
-    ids = dup.repeated_message_ids(pairs.similar_pairs(m))
+    ids = dup.find_repeats(m)
     flagged = dup.apply_duplicate_flag(m, ids)
     return {r.uuid: (r.is_duplicate, r.is_repeat) for r in flagged.collect()}
 
@@ -66,7 +66,7 @@ def test_flag_applies_to_every_row_of_a_uuid_and_keeps_row_count(spark):
         ("u1", "outbound", "a", "b", "LESSON", at(10)),  # repeated row
     ]
     m = messages(spark, rows)
-    flagged = dup.apply_duplicate_flag(m, dup.repeated_message_ids(pairs.similar_pairs(m)))
+    flagged = dup.apply_duplicate_flag(m, dup.find_repeats(m))
     assert flagged.count() == 3
     assert {(r.uuid, r.is_duplicate) for r in flagged.collect()} == {("u0", True), ("u1", False)}
 
@@ -118,6 +118,16 @@ def test_repartitioning_changes_nothing(spark):
     assert one == many
 
 
+def test_copy_pairs_are_the_pairs_that_score_one(spark):
+    """Made-up texts: equal but for case, order, repetition, punctuation at an end, or letters outside ASCII."""
+    texts = ["Yes, ok", "ok yes", "ok yes yes", "ok yes!", "!", "", "?!", "\u0939\u093e\u0901", "\u0928", "ok", "okyes", None, "\u0130", "i"]
+    rows = [(f"u{i % 30}", "inbound", "a", "b", texts[i % len(texts)], at(i * 7)) for i in range(150)]
+    m = messages(spark, rows)
+    scored = pairs.similar_pairs(m).where("similarity = 1")
+    expected = sorted(tuple(r) for r in scored.collect())
+    assert expected and sorted(tuple(r) for r in pairs.copy_pairs(m).collect()) == expected
+
+
 def test_similar_pairs_ordering(spark):
     rows = [("a1", "inbound", "a", "b", "hello there", at(0)), ("a2", "inbound", "a", "b", "hello", at(5)),
             ("a3", "inbound", "a", "b", "hello there", at(9))]
