@@ -11,12 +11,13 @@ total number of words.
 
 The meetings form a tree: groups of some hundred documents reduce to one
 remainder each, and the remainders meet in groups again, so a source of any
-size needs a few levels and no task ever holds a whole source.
+size needs a few levels and no task ever holds a whole large source.  The upper
+levels are the full ones: every source comes to its last group with some hundred
+documents, or all that it has, which can make up for what rounding the last one adds or takes.
 """
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -100,7 +101,7 @@ def _settle(last: Column, decided: Column) -> Column:
     return F.aggregate(F.sort_array(decided, asc=False), start, step)["docs"]
 
 
-def _reduce_groups(rest: DataFrame, groups: Column, level: int, seed: int) -> DataFrame:
+def _reduce_groups(rest: DataFrame, groups: int, level: int, seed: int) -> DataFrame:
     """One tree level: each group of a source's open documents leaves one open document and the decided rest."""
     start = F.struct(F.get("docs", F.lit(0)).alias("open"), F.array().cast(_DECIDED).alias("decided"))
 
@@ -108,7 +109,7 @@ def _reduce_groups(rest: DataFrame, groups: Column, level: int, seed: int) -> Da
         met = _meet(state["open"], doc, seed + level)
         return F.struct(met["open"].alias("open"), F.array_append(state["decided"], met["done"]).alias("decided"))
 
-    group = F.pmod(F.xxhash64(F.col("open.doc_id"), F.col("open.size"), F.lit(seed + level)), groups)
+    group = F.pmod(F.xxhash64(F.col("open.doc_id"), F.col("open.size"), F.lit(seed + level)), F.lit(groups))
     # Large documents meet first, so that what stays open to the end is small.
     return (
         rest.groupBy("source", "source_size", "n_docs", "target", group.alias("in_group"))
@@ -146,15 +147,19 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: f
     decided = [planned.where("open.share = 0").select(*kept, _decide(F.col("open"), 0).alias("doc"))]
     rest = planned.where("open.share > 0").select(*kept, "n_docs", "open")
     largest = targets.agg(F.max("n_docs")).first()[0] or 1
-    levels = max(1, math.ceil(math.log(largest, GROUP)))
+    levels = 1
+    while GROUP**levels < largest:
+        levels += 1
     for level in range(1, levels + 1):
-        groups = F.ceil(F.col("n_docs") / float(GROUP**level)) if level < levels else F.lit(1)
-        reduced = _reduce_groups(rest, groups, level, seed)
+        groups = GROUP ** (levels - level)
+        # A source that has no more documents than there are groups waits for a later level.
+        waits = F.col("n_docs") <= groups if level < levels else F.lit(False)
+        reduced = _reduce_groups(rest.where(~waits), groups, level, seed)
         if level == levels:
             reduced = reduced.withColumn("decided", _settle(F.col("open"), F.col("decided")))
         reduced = saved(reduced, "mix-level")
         decided.append(reduced.select(*kept, F.explode("decided").alias("doc")))
-        rest = reduced.drop("decided")
+        rest = reduced.drop("decided").unionByName(rest.where(waits))
     rows = reduce(DataFrame.unionByName, decided).withColumn("copies", F.col("doc.whole") + F.col("doc.more"))
     return rows.select("doc.doc_id", "source", "doc.size", "source_size", "target", "copies",
                        (F.col("copies") * F.col("doc.size")).alias("taken"))

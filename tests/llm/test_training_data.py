@@ -69,6 +69,16 @@ def test_mix_comes_near_its_targets(spark):
     assert Counter(r.doc_id for r in mixing.take_mix(docs).collect() if r.doc_id is not None and r.doc_id < 3000) == +copies
 
 
+def test_small_sources_meet_their_targets_beside_a_large_one(spark):
+    draw = random.Random(4)
+    counts = {"large": 2000} | {f"small {i}": n for i, n in enumerate([40, 120, 190, 190, 199, 201, 230, 300])}
+    rows = [(source, "w " * int(draw.lognormvariate(4, 1))) for source, n in counts.items() for _ in range(n)]
+    docs = spark.createDataFrame([(i, text, source) for i, (source, text) in enumerate(rows)], "doc_id long, text string, source string")
+    found = mixing.mix_sources(docs, weights=(30, 1, 2, 3)).groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    assert len(found) == len(counts)
+    assert {r.source: (r.taken, r.target) for r in found if abs(r.taken - r.target) > 10} == {}
+
+
 def test_pieces_give_back_every_token(spark):
     from tokenizers import Tokenizer
 
