@@ -27,6 +27,8 @@ BUCKETS = 1 << 17
 DIMENSIONS = 8
 #: Words in a window.
 WINDOW = 3
+#: Words of more bytes than this are cut into pieces of ``PIECE`` bytes, one every ``STEP`` bytes.
+LONG, PIECE, STEP = 32, 12, 4
 #: Words whose scores a worker remembers before it starts anew.
 REMEMBERED = 400_000
 
@@ -41,13 +43,21 @@ class ToxicityModel:
 
 def ngrams(word: bytes) -> list[int]:
     """Buckets of a word's n-grams of 3 to 5 bytes, with marks at its ends, and of the whole word."""
-    marked = b"<" + word[:60] + b">"
+    marked = b"<" + word + b">"
     grams = [marked[i : i + n] for n in (3, 4, 5) for i in range(len(marked) - n + 1)] or [marked]
     return [zlib.crc32(g) % BUCKETS for g in [*grams, marked]]
 
 
 def _words(text: str | None) -> list[bytes]:
-    return (text or "").lower().encode("utf-8", "replace").split()
+    """The words of a text in lower case, very long ones in pieces.
+
+    A text in Chinese, or one joined by hyphens, can be a single word.  Its pieces overlap,
+    so no n-gram is lost, and they fill windows as short as those of other texts.
+    """
+    words = (text or "").lower().encode("utf-8", "replace").split()
+    if max(map(len, words), default=0) <= LONG:
+        return words
+    return [piece for w in words for piece in ([w] if len(w) <= LONG else [w[i : i + PIECE] for i in range(0, len(w) - PIECE + STEP, STEP)])]
 
 
 class _Trainer:

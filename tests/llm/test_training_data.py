@@ -34,6 +34,22 @@ def test_misspelt_insults_score_higher(spark):
     assert np.mean([[a > b for b in harmless] for a in toxic]) > 0.95
 
 
+@pytest.mark.parametrize(("letters", "rude", "between"), [
+    ("abcdefghiklmnoprstu", "blockhead", "-"), ("abcdefghiklmnoprstu", "blockhead", "\u00a0"), ("天地人山水火木金土日月星風雨花", "笨蛋", "")])
+def test_insults_count_anywhere_in_texts_without_spaces(letters, rude, between):
+    draw = random.Random(6)
+
+    def text(toxic, between):
+        words = ["".join(draw.choices(letters, k=draw.randint(2, 6))) for _ in range(60)]
+        return between.join(words[:50] + [rude] * toxic + words[50:])
+
+    labels = [int(i % 4 == 0) for i in range(600)]
+    model = toxicity.train([text(t, " ") for t in labels], labels)
+    scorer = toxicity.Scorer(model)
+    toxic, harmless = ([scorer.score(text(t, between)) for _ in range(40)] for t in (1, 0))
+    assert np.mean([[a > b for b in harmless] for a in toxic]) > 0.95
+
+
 def test_no_labels_give_one_score(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
     model = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
