@@ -32,6 +32,8 @@ SURROUNDING = frozenset("""ad ads adv advert adverts advertisement advertising a
     notice alert popup modal overlay nav navbar navigation menu breadcrumb breadcrumbs sidebar rail widget complementary footer contentinfo copyright
     comment comments commentlist disqus respond replies share sharing social newsletter subscribe subscription signup login search form dialog
     related recommended pagination pager toolbar skip masthead""".split())
+#: Those of them that name boxes of links.  A part of an article that is mostly other text is no such box, but may have such a subject.
+LINK_BOXES = frozenset("nav navigation menu breadcrumb breadcrumbs related recommended pagination pager search skip social share sharing toolbar".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: What a start tag ends if it is still open, and what it does not look beyond.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr", "td", "th"}, {"table"}),
@@ -43,10 +45,10 @@ _HIDDEN = re.compile(r"(display\s*:\s*none|visibility\s*:\s*hidden)")
 class Node:
     """An element with its texts and elements in page order, and what its subtree holds."""
 
-    __slots__ = ("tag", "parent", "parts", "surrounding", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+    __slots__ = ("tag", "parent", "parts", "surrounding", "named", "chars", "tags", "link_chars", "link_tags", "density", "sum")
 
-    def __init__(self, tag: str, parent: Node | None, surrounding: bool = False) -> None:
-        self.tag, self.parent, self.parts, self.surrounding = tag, parent, [], surrounding
+    def __init__(self, tag: str, parent: Node | None, surrounding: bool = False, named: frozenset[str] = frozenset()) -> None:
+        self.tag, self.parent, self.parts, self.surrounding, self.named = tag, parent, [], surrounding, named
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.sum = 0.0
 
@@ -80,7 +82,7 @@ class _Page(HTMLParser):
             self._close({"p"}, {"td", "th", "button", "table"})
         if self.open.tag == "head" and tag not in ("title", "meta", "link", "base", "script", "style", "noscript", "template"):
             self.open = self.root  # </head> is missing
-        node = Node(tag, self.open, _surrounds(tag, attrs))
+        node = Node(tag, self.open, *_surrounds(tag, attrs))
         self.open.parts.append(node)
         self.nodes.append(node)
         if tag not in VOID:
@@ -97,21 +99,61 @@ class _Page(HTMLParser):
         self.open.parts.append(data)
 
 
-def _surrounds(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    if tag in DROPPED:
-        return True
+def _surrounds(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[bool, frozenset[str]]:
+    """Whether an element is surely no part of an article, and the names by which it seems to be none."""
+    if tag in DROPPED and tag != "form":
+        return True, frozenset()
+    form = frozenset({"form"} if tag == "form" else ())
     if not attrs or tag in ("article", "main"):
-        return False
+        return False, form
     values = dict(attrs)
     if "hidden" in values or _HIDDEN.search((values.get("style") or "").lower()):
-        return True
+        return True, form
     names = " ".join(filter(None, map(values.get, ("class", "id", "role")))).lower()
-    return not SURROUNDING.isdisjoint(_WORDS.findall(names))
+    return False, form | SURROUNDING.intersection(_WORDS.findall(names))
+
+
+def _around_text(nodes: list[Node]) -> set[int]:
+    """Elements that hold the largest article or, on a page without one, most of the text outside of links; and link boxes that are none."""
+    chars, links = dict.fromkeys(map(id, nodes), 0), dict.fromkeys(map(id, nodes), 0)
+    lost: set[int] = set()
+    for node in nodes:
+        if node.surrounding or id(node.parent) in lost:
+            lost.add(id(node))
+    for node in reversed(nodes):
+        if id(node) not in lost:
+            chars[id(node)] += sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+            if node.tag == "a":
+                links[id(node)] = chars[id(node)]
+            if node.parent:
+                chars[id(node.parent)] += chars[id(node)]
+                links[id(node.parent)] += links[id(node)]
+    text = {n: chars[n] - links[n] for n in chars}
+    articles = [n for n in nodes if n.tag in ("article", "main") and text[id(n)]]
+    if articles:
+        node, found = max(articles, key=lambda n: text[id(n)]), set()
+        while node:
+            found.add(id(node))
+            node = node.parent
+    else:
+        found = {n for n in text if 2 * text[n] > text[id(nodes[0])]}
+    inside: set[int] = set()
+    for node in nodes:
+        if node.tag in ("article", "main") or id(node.parent) in inside:
+            inside.add(id(node))
+            if node.named and node.named <= LINK_BOXES and 5 * links[id(node)] < chars[id(node)]:
+                found.add(id(node))
+    return found
 
 
 def _mark_surrounding(nodes: list[Node]) -> None:
-    """Pass the mark on to all that is inside.  A ``header`` belongs to the article only inside of one, and if it holds its heading."""
+    """Pass the mark on to all that is inside.  A ``header`` belongs to the article only inside of one, and if it holds its heading.
+
+    Names mark an element only if it doesn't hold the page's text: a wrapper may be named after a sidebar beside the article.
+    """
+    kept = _around_text(nodes) if any(n.named for n in nodes) else set()
     for node in nodes:  # parents come before their children
+        node.surrounding |= bool(node.named) and id(node) not in kept
         if node.tag == "header":
             above = node.parent
             while above and above.tag not in ("article", "main"):
