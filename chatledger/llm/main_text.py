@@ -162,6 +162,12 @@ def _mark_surrounding(nodes: list[Node]) -> None:
         node.surrounding |= bool(node.parent and node.parent.surrounding)
 
 
+def _density(node: Node, link_share: float) -> float:
+    tags, links = max(1, node.tags), max(1, node.link_chars)
+    base = math.log(node.chars / max(1, node.chars - node.link_chars) * node.link_chars + link_share * node.chars + math.e)
+    return node.chars / tags * math.log(node.chars / links * tags / max(1, node.link_tags) + 1) / math.log(base + 1)
+
+
 def _measure(nodes: list[Node]) -> None:
     """Fill in densities, without what surely surrounds an article."""
     for node in reversed(nodes):  # children come after their parents
@@ -179,13 +185,33 @@ def _measure(nodes: list[Node]) -> None:
     link_share = body.link_chars / max(1, body.chars)
     for node in nodes:
         if node.chars and not node.surrounding:
-            tags, links = max(1, node.tags), max(1, node.link_chars)
-            base = math.log(node.chars / max(1, node.chars - node.link_chars) * node.link_chars + link_share * node.chars + math.e)
-            node.density = node.chars / tags * math.log(node.chars / links * tags / max(1, node.link_tags) + 1) / math.log(base + 1)
+            node.density = _density(node, link_share)
             if node.parent:
                 node.parent.sum += node.density
 
 
+def _with_runs(node: Node, path: set[int], link_share: float) -> Iterator[Node]:
+    """The elements in a node; text that stands directly in it becomes one with the inline elements beside it."""
+    run: list[Node | str] = []
+    for part in [*node.parts, None]:
+        if isinstance(part, str) or part and part.tag not in BLOCKS and id(part) not in path:
+            run.append(part)
+            continue
+        inline = [p for p in run if not isinstance(p, str)]
+        if direct := sum(len(p.strip()) for p in run if isinstance(p, str)):
+            whole = Node("span", node)
+            whole.parts, whole.chars = run, direct + sum(p.chars for p in inline)
+            whole.tags = sum(p.tags + 1 for p in inline if not p.surrounding)
+            whole.link_chars, whole.link_tags = sum(p.link_chars for p in inline), sum(p.link_tags for p in inline)
+            whole.density = _density(whole, link_share)
+            yield whole
+        else:
+            yield from inline
+        run = []
+        if part:
+            yield part
+
+
 def _content(nodes: list[Node]) -> list[Node]:
     """The nodes that hold the article, in page order."""
     best = max(nodes, key=lambda n: (n.sum or n.density) if not n.surrounding else -1.0)
@@ -197,14 +223,16 @@ def _content(nodes: list[Node]) -> list[Node]:
         threshold = min(threshold, node.density)
         if node.tag in ("article", "main"):
             best = node  # an article is taken whole
+    in_article = best.tag in ("article", "main")
+    link_share = nodes[0].link_chars / max(1, nodes[0].chars)
     found, todo = [], [nodes[0]]
     while todo:
         node = todo.pop()
         if node is best:
             found.append(node)
         elif id(node) in path:
-            todo += reversed(list(node.children()))
-        elif best.tag not in ("article", "main") and node.density >= threshold and not node.surrounding:
+            todo += reversed(list(_with_runs(node, path, link_share)))
+        elif (not in_article or node.tag == best.tag == "article") and node.density >= threshold and not node.surrounding:
             found.append(node)
     return found
 
