@@ -28,8 +28,8 @@ from chatledger.llm.shared import WORD, saved
 #: Documents that meet in one group of the tree, on average.
 GROUP = 200
 
-_OPEN = "struct<size:bigint,doc_id:bigint,share:double,whole:bigint>"
-_DECIDED = "array<struct<size:bigint,doc_id:bigint,whole:bigint,more:bigint>>"
+_OPEN = "struct<size:bigint,doc_id:bigint,share:double,whole:bigint,row:bigint>"
+_DECIDED = "array<struct<size:bigint,doc_id:bigint,whole:bigint,more:bigint,row:bigint>>"
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], most: float) -> DataFrame:
@@ -78,12 +78,14 @@ def _meet(a: Column, b: Column, seed: int) -> Column:
 
 def _with_share(doc: Column, share: Column) -> Column:
     clamped = F.greatest(F.lit(0.0), F.least(F.lit(1.0), share))
-    return F.struct(doc["size"].alias("size"), doc["doc_id"].alias("doc_id"), clamped.alias("share"), doc["whole"].alias("whole"))
+    return F.struct(doc["size"].alias("size"), doc["doc_id"].alias("doc_id"), clamped.alias("share"), doc["whole"].alias("whole"),
+                    doc["row"].alias("row"))
 
 
 def _decide(doc: Column, more: int | Column) -> Column:
     more = F.lit(more) if isinstance(more, int) else more
-    return F.struct(doc["size"].alias("size"), doc["doc_id"].alias("doc_id"), doc["whole"].alias("whole"), more.cast("long").alias("more"))
+    return F.struct(doc["size"].alias("size"), doc["doc_id"].alias("doc_id"), doc["whole"].alias("whole"), more.cast("long").alias("more"),
+                    doc["row"].alias("row"))
 
 
 def _settle(last: Column, decided: Column) -> Column:
@@ -133,15 +135,21 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: f
     and are taken once.  Rows with the same id are rounded one by one.  Other columns
     of ``docs`` don't matter.  The same rows give the same mix in every run.
     """
+    numbered = docs.select("doc_id", "source", "text", F.monotonically_increasing_id().alias("row"))
+    return _mix_rows(numbered, weights, most, seed).drop("row")
+
+
+def _mix_rows(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3, seed: int = 17) -> DataFrame:
+    """:func:`mix_sources` for rows with a number of their own in the column ``row``, which the result has too."""
     sizes = saved(docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), "source",
+        "row", F.col("doc_id").cast("long").alias("doc_id"), "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "mix-sizes")
     targets = saved(source_targets(sizes, weights, most), "mix-targets")
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
     planned = (
         sizes.withColumnRenamed("source", "of").join(targets, F.col("of").eqNullSafe(F.col("source"))).drop("of")
         .withColumn("rate", rate)
-        .withColumn("open", F.struct("size", "doc_id", (F.col("rate") - F.floor("rate")).alias("share"), F.floor("rate").alias("whole")).cast(_OPEN))
+        .withColumn("open", F.struct("size", "doc_id", (F.col("rate") - F.floor("rate")).alias("share"), F.floor("rate").alias("whole"), "row").cast(_OPEN))
     )
     kept = ["source", "source_size", "target"]
     decided = [planned.where("open.share = 0").select(*kept, _decide(F.col("open"), 0).alias("doc"))]
@@ -162,15 +170,16 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: f
         rest = reduced.drop("decided").unionByName(rest.where(waits))
     rows = reduce(DataFrame.unionByName, decided).withColumn("copies", F.col("doc.whole") + F.col("doc.more"))
     return rows.select("doc.doc_id", "source", "doc.size", "source_size", "target", "copies",
-                       (F.col("copies") * F.col("doc.size")).alias("taken"))
+                       (F.col("copies") * F.col("doc.size")).alias("taken"), "doc.row")
 
 
 def take_mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: the rows of ``docs``, each as many times as :func:`mix_sources` takes it.
 
-    Where rows share an id, each is taken as often as the most taken of them.
+    Rows that share an id, or have none, are taken one by one.
     """
-    copies = mix_sources(docs, **options).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("mixed_copies"))
-    picked = docs.alias("d").join(copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.mixed_id")))
-    times = F.expr("explode(array_repeat(0, cast(c.mixed_copies AS int)))").alias("copy_of")
-    return picked.select("d.*", times).select(*[F.col(f"`{c}`") for c in docs.columns])
+    own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), own), "mix-rows")
+    copies = _mix_rows(rows.select("row", "document.doc_id", "document.source", "document.text"), **options).select("row", "copies")
+    times = F.expr("explode(array_repeat(0, cast(copies AS int)))").alias("copy_of")
+    return rows.join(copies, "row").select("document", times).select("document.*")

@@ -95,6 +95,15 @@ def test_small_sources_meet_their_targets_beside_a_large_one(spark):
     assert {r.source: (r.taken, r.target) for r in found if abs(r.taken - r.target) > 10} == {}
 
 
+def test_rows_that_share_an_id_are_taken_one_by_one(spark):
+    rows = [(None if i % 2 else 7, "w " * (i % 50 + 1), "ab"[i % 3 == 0]) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix, taken = mixing.mix_sources(docs).collect(), Counter()
+    for r in mixing.take_mix(docs).collect():
+        taken[r.source] += len(r.text.split())
+    assert {r.source for r in mix if abs(taken[r.source] - r.target) > 10} == set()
+
+
 def test_pieces_give_back_every_token(spark):
     from tokenizers import Tokenizer
 
