@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatledger.llm import exact_dedup, katz, main_text, mixing, nearest, packing, secret_scan, simhash, toxicity, url_filter
+from chatledger.llm import divergence, exact_dedup, exact_search, katz, main_text, mixing, nearest, packing, secret_scan, simhash, toxicity, url_filter
 from chatledger.sources.tables import read_table
 
 URL_RULES = [
@@ -85,3 +85,13 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which row stays of each group of equal texts."""
     return exact_dedup.exact_copies(read_table(spark, data_dir, "documents"))
+
+
+def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products, in whole numbers, of every vector whose id is divisible by 20."""
+    return exact_search.top_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that each uses more than its language."""
+    return divergence.audit_sources(read_table(spark, data_dir, "documents"))
