@@ -26,13 +26,14 @@ from pyspark.sql import functions as F
 
 from chatledger.functions.similarity import register_similarity_functions
 from chatledger.operators import duplicates as dup
-from chatledger.operators import lifecycle, metrics, pairs
-from chatledger.sources import catalog, exports
-from chatledger.sources.tables import read_messages, read_sheet_files, read_statuses
+from chatledger.operators import lifecycle, metrics, pairs, quality
+from chatledger.sources import catalog, exports, uploads
+from chatledger.sources.tables import UPLOAD_FILES, read_messages, read_sheet_files, read_statuses, read_table
 
 MESSAGE_STATUS = "message_status"
 ACTIVATION_RATE = "activation_rate"
 QUICK_ANALYTICS = "quick_analytics"
+QUALITY_REPORT = "data_quality_report"
 RAW_MESSAGES = "raw_messages"
 RAW_STATUSES = "raw_statuses"
 
@@ -269,6 +270,44 @@ def load_csv_exports(spark: SparkSession, data_dir: str, namespace: str | None =
     return _shape_report(spark, loaded)
 
 
+def load_uploaded_tables(spark: SparkSession, upload_files: DataFrame, namespace: str) -> None:
+    """Full refresh of raw_messages and raw_statuses from mixed exports; an unusable file stops it before any table changes."""
+    decoded = catalog.checkpoint(uploads.decode(upload_files))
+    records = decoded.where("row_number > 0")
+    catalog.overwrite_together(spark, {
+        catalog.qualified(namespace, table): records.where(F.col("table_name") == table).select(*uploads.typed(types))
+        for table, types in uploads.column_types(decoded).items()})
+
+
+def load_upload_folder(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Load all exports of ``upload_files`` and report each column: ``table_name, column_name, column_type, n_rows, n_filled``."""
+    ns = _namespace(spark, namespace)
+    load_uploaded_tables(spark, read_table(spark, data_dir, UPLOAD_FILES), ns)
+
+    def columns_of(name: str) -> DataFrame:
+        table = spark.table(catalog.qualified(ns, name))
+        counts = table.agg(F.count(F.lit(1)).alias("n_rows"), *[F.count(F.col(f"`{c}`")).alias(f"n{i}") for i, c in enumerate(table.columns)])
+        rows = [F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.lit(t).alias("column_type"), F.col("n_rows"), F.col(f"n{i}").alias("n_filled"))
+                for i, (c, t) in enumerate(table.dtypes)]
+        return counts.select(F.inline(F.array(*rows)))
+
+    return columns_of(RAW_MESSAGES).unionByName(columns_of(RAW_STATUSES))
+
+
+def uploads_to_dashboard(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """From the folder of exports to both raw tables, data_quality_report, flagged message_status and both dashboard feeds.
+
+    Each stage reads the stored tables of the ones before and replaces its own, so a run after one that stopped
+    partway, or a second one over the same files, leaves what a single clean run does.  Returns message_status.
+    """
+    ns = _namespace(spark, namespace)
+    load_uploaded_tables(spark, read_table(spark, data_dir, UPLOAD_FILES), ns)
+    messages, statuses = (spark.table(catalog.qualified(ns, name)).select(*uploads.COLUMNS[name]) for name in (RAW_MESSAGES, RAW_STATUSES))
+    catalog.load_overwrite(quality.data_quality_report(messages, statuses), catalog.qualified(ns, QUALITY_REPORT))
+    refresh_tables(spark, messages, statuses, ns)
+    return spark.table(catalog.qualified(ns, MESSAGE_STATUS))
+
+
 # --- SQL-callable scorers --------------------------------------------------------
 
 def sql_similarity_functions(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:

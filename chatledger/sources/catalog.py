@@ -3,16 +3,24 @@
 Parquet tables cannot be updated in place.  Updates are therefore expressed as new
 table contents computed from the old ones, written to a new folder that the
 table then points to (:func:`rewrite_table`), or -- for a partitioned table
--- as a dynamic overwrite of only the partitions that change.
+-- as new folders for only the partitions that change.
 """
 
 from __future__ import annotations
 
 import uuid as _uuid
 from typing import Callable
+from urllib.parse import unquote
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+#: Added to a table's name for its next contents, while they take its place.
+_NEXT = "_next"
+#: How Spark names the partition of rows without a value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -64,7 +72,14 @@ def qualified(namespace: str | None, table: str) -> str:
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
-    return spark.catalog.tableExists(table)
+    """Whether ``table`` exists, once a switch to new contents that was stopped partway is completed."""
+    if spark.catalog.tableExists(table):
+        return True
+    # Its next contents, which were complete before the switch began, take its name.
+    if spark.catalog.tableExists(f"{table}{_NEXT}"):
+        spark.sql(f"ALTER TABLE {table}{_NEXT} RENAME TO {table}")
+        return True
+    return False
 
 
 def _write_version(df: DataFrame, table: str, partition_by: list[str] | None) -> str:
@@ -78,12 +93,16 @@ def _write_version(df: DataFrame, table: str, partition_by: list[str] | None) ->
 
 
 def _create_over(df: DataFrame, table: str, path: str, partition_by: list[str] | None) -> None:
+    """Make ``table`` one that reads ``path``; it takes the name when it is complete, so a stop leaves one of both."""
     spark = df.sparkSession
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
     partitions = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitions} LOCATION '{path}'")
+    spark.sql(f"DROP TABLE IF EXISTS {table}{_NEXT}")
+    spark.sql(f"CREATE TABLE {table}{_NEXT} ({columns}) USING parquet {partitions} LOCATION '{path}'")
     if partition_by:
-        spark.catalog.recoverPartitions(table)
+        spark.catalog.recoverPartitions(f"{table}{_NEXT}")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"ALTER TABLE {table}{_NEXT} RENAME TO {table}")
 
 
 def load_overwrite(df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
@@ -93,16 +112,26 @@ def load_overwrite(df: DataFrame, table: str, partition_by: list[str] | None = N
     them, so a write that fails or stops leaves the old contents, and a rerun
     starts afresh.  Folders of earlier versions stay for readers that still use them.
     """
-    spark = df.sparkSession
-    path = _write_version(df, table, partition_by)
-    if table_exists(spark, table):
-        same = [(f.name, f.dataType) for f in spark.table(table).schema] == [(f.name, f.dataType) for f in df.schema]
-        if same and not partition_by and not _partition_columns(spark, table):
+    switch_to(df.sparkSession, [(table, df, _write_version(df, table, partition_by), partition_by)])
+
+
+def overwrite_together(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
+    """Replace several tables once the new contents of all of them are written."""
+    switch_to(spark, [(table, df, _write_version(df, table, None), None) for table, df in tables.items()])
+
+
+def switch_to(spark: SparkSession, written: list[tuple[str, DataFrame, str, list[str] | None]]) -> None:
+    """Point each table to its new folder; where its columns change, a new table takes its name.
+
+    A stop in between leaves the old or the new contents, if the table is then looked up with :func:`table_exists`.
+    """
+    for table, df, path, partition_by in written:
+        plain = table_exists(spark, table) and not partition_by and not _partition_columns(spark, table)
+        if plain and [(f.name, f.dataType) for f in spark.table(table).schema] == [(f.name, f.dataType) for f in df.schema]:
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
             spark.catalog.refreshTable(table)
-            return
-        spark.sql(f"DROP TABLE {table}")
-    _create_over(df, table, path, partition_by)
+        else:
+            _create_over(df, table, path, partition_by)
 
 
 def materialize(df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
@@ -117,6 +146,7 @@ def add_column_if_missing(spark: SparkSession, table: str, name: str, sql_type:
 
     Returns True when the column was added.
     """
+    table_exists(spark, table)
     if name in spark.table(table).columns:
         return False
     spark.sql(f"ALTER TABLE {table} ADD COLUMNS (`{name}` {sql_type})")
@@ -133,18 +163,24 @@ def rewrite_table(spark: SparkSession, table: str, transform: Callable[[DataFram
 
     The table keeps its partition columns unless ``partition_by`` says otherwise.
     """
+    table_exists(spark, table)
     load_overwrite(transform(spark.table(table)), table, _partition_columns(spark, table) if partition_by is None else partition_by)
 
 
 def overwrite_partitions(df: DataFrame, table: str) -> None:
-    """Dynamic partition overwrite: replace only the partitions present in ``df``.
+    """Replace only the partitions of ``table`` that occur in ``df``, which may read the table itself.
 
-    ``df`` must have the table's columns in table order (partition columns last).
+    The rows are complete in a new folder before any partition points there, so a stop leaves each partition with its
+    old or its new rows, and running the same again completes the change.
     """
     spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    keys, schema = _partition_columns(spark, table), spark.table(table).schema
+    path = _write_version(df.select(*schema.names), table, keys)
+    # Partitions are named by a few columns, such as a month or a batch, so this list is short.
+    files = spark.read.schema(schema).parquet(path).groupBy(*keys).agg(F.min("_metadata.file_path").alias("_file")).collect()
+    for row in files:
+        partition = ", ".join(f"`{k}` = '{_NO_VALUE if row[k] is None else row[k]}'" for k in keys)
+        folder = unquote(row["_file"].rpartition("/")[0])
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({partition}) LOCATION '{folder}'")
+        spark.sql(f"ALTER TABLE {table} PARTITION ({partition}) SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)

@@ -15,12 +15,15 @@ the cell's text (NULL for an empty or absent cell).
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
 import itertools
+import math
 import posixpath
+import re
 import sys
 import zipfile
-from typing import Iterator
+from typing import IO, Iterator
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -134,60 +137,85 @@ def _text_of(node) -> str:
     return "".join(t.text or "" for part in node if part.tag != f"{_MAIN_NS}rPh" for t in part.iter(f"{_MAIN_NS}t"))
 
 
-def _sheet_path(zf: zipfile.ZipFile, sheet_name: str) -> str | None:
-    workbook = ElementTree.fromstring(zf.read("xl/workbook.xml"))
-    rel_id = None
-    for sheet in workbook.iter(f"{_MAIN_NS}sheet"):
-        if sheet.get("name") == sheet_name:
-            rel_id = sheet.get(f"{_REL_NS}id")
-            break
-    if rel_id is None:
-        return None
-    rels = ElementTree.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-    for rel in rels.iter(f"{_PKG_REL_NS}Relationship"):
-        if rel.get("Id") == rel_id:
-            target = rel.get("Target")
-            if target.startswith("/"):
-                return target.lstrip("/")
-            return posixpath.normpath(posixpath.join("xl", target))
-    return None
-
-
-def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
-    if "xl/sharedStrings.xml" not in zf.namelist():
-        return []
-    root = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
-    return [_text_of(si) for si in root.iter(f"{_MAIN_NS}si")]
-
-
-def _cell_text(cell, shared: list[str]) -> str | None:
-    kind = cell.get("t")
-    if kind == "inlineStr":
-        node = cell.find(f"{_MAIN_NS}is")
-        return _text_of(node) if node is not None else None
-    value = cell.find(f"{_MAIN_NS}v")
-    if value is None or value.text is None:
-        return None
-    if kind == "s":
-        return shared[int(value.text)]
-    return value.text
+def _nodes(stream: IO[bytes], tag: str) -> Iterator[ElementTree.Element]:
+    """The elements called ``tag``, one by one as the stream is read; each is dropped before the next, so memory stays flat."""
+    above: list[ElementTree.Element] = []
+    for event, node in ElementTree.iterparse(stream, ("start", "end")):
+        if event == "start":
+            above.append(node)
+            continue
+        above.pop()
+        if node.tag == tag:
+            yield node
+            above[-1].clear()
+
+
+# Number formats that show a date or a time; formats above 163 are the workbook's own.
+_DATE_FORMATS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
+_NOT_PLACEHOLDERS = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.|_.')
+
+
+class Workbook:
+    """The worksheets of an xlsx file, read piece by piece."""
+
+    def __init__(self, body: bytes) -> None:
+        self._zip = zipfile.ZipFile(io.BytesIO(body))
+        self._shared: list[str] = []
+        self._more_shared = self._read_shared()
+        self._dates = self._date_styles()
+        targets = {rel.get("Id"): rel.get("Target", "") for rel in self._part("xl/_rels/workbook.xml.rels").iter(f"{_PKG_REL_NS}Relationship")}
+        #: The archive member of each worksheet, by tab name.
+        self.tabs = {sheet.get("name"): posixpath.normpath(posixpath.join("/xl", targets.get(sheet.get(f"{_REL_NS}id"), ""))).lstrip("/")
+                     for sheet in self._part("xl/workbook.xml").iter(f"{_MAIN_NS}sheet")}
+
+    def _part(self, name: str) -> ElementTree.Element:
+        return ElementTree.fromstring(self._zip.read(name)) if name in self._zip.namelist() else ElementTree.Element("none")
+
+    def _date_styles(self) -> set[str]:
+        """Numbers of the cell styles that show a date or a time."""
+        styles = self._part("xl/styles.xml")
+        own = {f.get("numFmtId"): _NOT_PLACEHOLDERS.sub("", f.get("formatCode", "")).lower() for f in styles.iter(f"{_MAIN_NS}numFmt")}
+        cells = styles.find(f"{_MAIN_NS}cellXfs")
+        formats = [] if cells is None else [cell.get("numFmtId", "0") for cell in cells]
+        return {str(i) for i, f in enumerate(formats) if set("ymdhs") & set(own.get(f, "")) or int(f) in _DATE_FORMATS}
+
+    def _read_shared(self) -> Iterator[str]:
+        if "xl/sharedStrings.xml" in self._zip.namelist():
+            yield from map(_text_of, _nodes(self._zip.open("xl/sharedStrings.xml"), f"{_MAIN_NS}si"))
+
+    def _text(self, cell: ElementTree.Element) -> str | None:
+        kind = cell.get("t")
+        if kind == "inlineStr":
+            node = cell.find(f"{_MAIN_NS}is")
+            return _text_of(node) if node is not None else None
+        value = cell.findtext(f"{_MAIN_NS}v")
+        if value and kind == "s":
+            while len(self._shared) <= int(value):
+                self._shared.append(next(self._more_shared))
+            return self._shared[int(value)]
+        if value and kind in (None, "n") and cell.get("s") in self._dates:
+            return _date_text(value)
+        return value or None
+
+    def rows(self, tab: str) -> Iterator[dict[int, str | None]]:
+        """Rows of a tab as {column index: text}; nothing if the workbook lacks it.  Date-time cells give ``YYYY-MM-DD HH:MM:SS``."""
+        if self.tabs.get(tab) not in self._zip.namelist():
+            return
+        for row in _nodes(self._zip.open(self.tabs[tab]), f"{_MAIN_NS}row"):
+            yield {_column_index(cell.get("r")) if cell.get("r") else place: self._text(cell) for place, cell in enumerate(row.iter(f"{_MAIN_NS}c"))}
+
+
+def _date_text(serial: str) -> str:
+    """A date-time cell's days since 1899-12-30 as text, to the nearest second; the number itself if it is no date."""
+    try:
+        return str(dt.datetime(1899, 12, 30) + dt.timedelta(seconds=math.floor(float(serial) * 86400 + 0.5)))
+    except (ValueError, OverflowError):
+        return serial
 
 
 def _sheet_rows(body: bytes, sheet_name: str) -> Iterator[dict[int, str | None]]:
     """Rows of one worksheet as {column index: text}; nothing if the sheet is missing."""
-    zf = zipfile.ZipFile(io.BytesIO(body))
-    path = _sheet_path(zf, sheet_name)
-    if path is None or path not in zf.namelist():
-        return
-    shared = _shared_strings(zf)
-    root = ElementTree.fromstring(zf.read(path))
-    for row in root.iter(f"{_MAIN_NS}row"):
-        values: dict[int, str | None] = {}
-        for position, cell in enumerate(row.iter(f"{_MAIN_NS}c")):
-            ref = cell.get("r")
-            col = _column_index(ref) if ref else position
-            values[col] = _cell_text(cell, shared)
-        yield values
+    return Workbook(body).rows(sheet_name)
 
 
 def _decode_xlsx_batches(sheet_name: str):

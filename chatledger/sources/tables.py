@@ -1,7 +1,7 @@
 """Readers for the raw tables kept as Parquet in a data folder.
 
 A data folder holds one ``<name>.parquet`` file or directory per table:
-``raw_messages``, ``raw_statuses`` and ``sheet_files``.  Columns are read
+``raw_messages``, ``raw_statuses``, ``sheet_files`` and ``upload_files``.  Columns are read
 as stored; extra message columns pass through every operator unchanged.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 MESSAGES = "raw_messages"
 STATUSES = "raw_statuses"
 SHEET_FILES = "sheet_files"
+UPLOAD_FILES = "upload_files"
 
 # Columns every operator relies on; any others pass through.
 MESSAGE_COLUMNS = ("uuid", "direction", "masked_from_addr", "masked_addressees", "content", "inserted_at")
