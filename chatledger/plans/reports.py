@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chatledger.functions.timeparts import week_key, week_label
 from chatledger.operators import duplicates as dup
-from chatledger.operators import lifecycle, metrics, pairs, quality
+from chatledger.operators import clusters, lifecycle, metrics, pairs, people, quality
 from chatledger.sources import exports
 from chatledger.sources.tables import read_messages, read_sheet_files, read_statuses
 
@@ -306,3 +306,25 @@ def workbook_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed status rows decoded from the Statuses tab of every uploaded workbook."""
     return exports.workbook_statuses(read_sheet_files(spark, data_dir))
+
+
+# --- users and content -------------------------------------------------------
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who first wrote in a week, and how many of them still write in each later week."""
+    return people.user_retention(read_messages(spark, data_dir))
+
+
+def unreachable_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whom the latest messages no longer reach, how many they missed and since when."""
+    return people.unreachable_users(_ms(spark, data_dir))
+
+
+def content_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each text that the bot sends, how many messages were sent, delivered, read and answered within a day."""
+    return people.content_performance(_ms(spark, data_dir), read_messages(spark, data_dir))
+
+
+def recurring_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of nearly the same wording in all that users write."""
+    return clusters.recurring_questions(read_messages(spark, data_dir))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from chatledger.functions.similarity import register_similarity_functions
 from chatledger.operators import duplicates as dup
-from chatledger.operators import lifecycle, metrics, pairs, quality
+from chatledger.operators import lifecycle, metrics, pairs, quality, quarantine
 from chatledger.sources import catalog, exports, uploads
 from chatledger.sources.tables import UPLOAD_FILES, read_messages, read_sheet_files, read_statuses, read_table
 
@@ -308,6 +308,28 @@ def uploads_to_dashboard(spark: SparkSession, data_dir: str, namespace: str | No
     return spark.table(catalog.qualified(ns, MESSAGE_STATUS))
 
 
+# --- quarantine ------------------------------------------------------------------
+
+def quarantine_raw_rows(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Store clean and rejected rows of both raw tables apart; returns the rejected: ``table_name, id, inserted_at, reason``.
+
+    Tables ``clean_messages`` and ``clean_statuses`` have the columns of the raw tables, ``rejected_messages`` and
+    ``rejected_statuses`` also the reason.
+    """
+    ns = _namespace(spark, namespace)
+    messages, statuses = read_messages(spark, data_dir), read_statuses(spark, data_dir)
+    tables, found = {}, []
+    for name, raw, id_column, checked in (("messages", RAW_MESSAGES, "uuid", quarantine.checked_messages(messages)),
+                                          ("statuses", RAW_STATUSES, "message_uuid", quarantine.checked_statuses(statuses, messages))):
+        checked = catalog.checkpoint(checked)
+        rejected = catalog.qualified(ns, f"rejected_{name}")
+        tables |= {catalog.qualified(ns, f"clean_{name}"): checked.where("reason IS NULL").drop("reason"), rejected: checked.where("reason IS NOT NULL")}
+        found.append((raw, rejected, id_column))
+    catalog.overwrite_together(spark, tables)
+    parts = [spark.table(rejected).select(F.lit(raw).alias("table_name"), F.col(id_column).alias("id"), "inserted_at", "reason") for raw, rejected, id_column in found]
+    return parts[0].unionByName(parts[1])
+
+
 # --- SQL-callable scorers --------------------------------------------------------
 
 def sql_similarity_functions(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
