@@ -47,7 +47,7 @@ def word_tokens(text: ColumnLike) -> Column:
 
 def word_set(text: ColumnLike) -> Column:
     """The distinct word tokens in order, as one string: equal exactly where the word score is 1."""
-    return F.array_join(F.array_sort(F.array_distinct(word_tokens(text))), " ")
+    return F.array_join(F.sort_array(F.array_distinct(word_tokens(text))), " ")
 
 
 def unicode_tokens(text: ColumnLike) -> Column:

@@ -8,12 +8,13 @@ copy) and is the column to use in new code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatledger.functions.similarity import word_set
 from chatledger.functions.timeparts import week_label, whole_units_between
 from chatledger.operators.components import connected_components
-from chatledger.operators.pairs import copy_pairs, similar_pairs
+from chatledger.operators.pairs import epoch_micros, similar_pairs
 from chatledger.operators.updates import add_column_if_missing, backfill_nulls, update_where
 
 
@@ -28,8 +29,38 @@ def repeated_message_ids(pairs: DataFrame, threshold: float = 1.0) -> DataFrame:
 
 def find_repeats(messages: DataFrame, within_seconds: int = 600, threshold: float = 1.0) -> DataFrame:
     """Ids (``uuid``) of messages that repeat an earlier one; only a ``threshold`` below 1 needs all pairs scored."""
-    found = copy_pairs(messages, within_seconds) if threshold == 1.0 else similar_pairs(messages, within_seconds)
-    return repeated_message_ids(found, threshold)
+    if threshold == 1.0:
+        return repeated_copies(messages, within_seconds)
+    return repeated_message_ids(similar_pairs(messages, within_seconds), threshold)
+
+
+def repeated_copies(messages: DataFrame, within_seconds: int = 600) -> DataFrame:
+    """Ids of messages with the words of an earlier one, found without building pairs.
+
+    Messages with the same conversation and words are cut into stretches as long as the window.  An earlier message that is
+    close enough is either in the same stretch, or among the last of the one before.  Each message needs to know just the
+    least and greatest id there: if one of them isn't its own, it is a repeat.  Both windows only grow from row to
+    row, so a burst of equal texts takes time in proportion to its length.
+    """
+    width = (within_seconds + 1) * 1_000_000
+    keys = ["masked_from_addr", "masked_addressees"]
+    at = epoch_micros(F.col("inserted_at"))
+    rows = messages.where(" AND ".join(f"{c} IS NOT NULL" for c in [*keys, "content", "inserted_at"])).select(
+        "uuid", *keys, "content", at.alias("at"), F.floor(at / width).alias("stretch"))
+    # Most messages have no other one near them in their conversation; their words don't matter.
+    n = F.count(F.lit(1))
+    near = rows.groupBy(*keys, "stretch").agg(n.alias("n")).select(*keys, F.explode(F.array(*[F.struct((F.col("stretch") + i).alias("stretch"), "n") for i in (-1, 0, 1)])).alias("s"))
+    near = near.groupBy(*keys, "s.stretch").agg(F.sum("s.n").alias("n")).where("n > 1")
+    rows = rows.join(near, [*keys, "stretch"], "left_semi").withColumn("words", F.md5(word_set("content").cast("binary")))
+    # In the next stretch a message counts up to the last moment at which it is still close enough.
+    own, before = (F.struct((F.col("stretch") + i).alias("stretch"), (F.col("at") + i * (width - 1)).alias("at"), F.lit(i == 0).alias("own")) for i in (0, 1))
+    rows = rows.select("uuid", *keys, "words", F.inline(F.array(own, before)))
+    stretch = Window.partitionBy(*keys, "words", "stretch")
+    earlier = stretch.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    close = stretch.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    other = [f(F.when(role, F.col("uuid"))).over(window) != F.col("uuid") for window, role in ((earlier, F.col("own")), (close, ~F.col("own"))) for f in (F.min, F.max)]
+    marked = rows.select("uuid", "own", F.exists(F.array(*other), lambda differs: F.coalesce(differs, F.lit(False))).alias("repeats"))
+    return marked.where("own AND repeats").select("uuid").distinct()
 
 
 def apply_duplicate_flag(df: DataFrame, repeated_ids: DataFrame, column: str = "is_duplicate") -> DataFrame:

@@ -26,7 +26,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatledger.functions.similarity import jaccard, word_set
+from chatledger.functions.similarity import jaccard
 from chatledger.functions.timeparts import micros_between, whole_units_between
 
 PAIR_COLUMNS = ("uuid_1", "uuid_2", "content_1", "content_2", "similarity", "time_1", "time_2")
@@ -95,12 +95,9 @@ def similar_pairs(messages: DataFrame, within_seconds: int = 600, scorer: str =
 def copy_pairs(messages: DataFrame, within_seconds: int = 600) -> DataFrame:
     """The rows of :func:`similar_pairs` with a word score of exactly 1.
 
-    Such texts have the same set of words, so the set is one of the join keys:
-    messages that share only their conversation never meet, and none is scored.
+    Comparing sets of words as a join key would take apart the text of every message; few have another one near them.
     """
-    with_words = messages.where(F.col("content").isNotNull()).withColumn("_words", word_set("content"))
-    found = candidate_pairs(with_words, ("masked_from_addr", "masked_addressees", "_words"), within_seconds)
-    return found.withColumn("similarity", F.lit(1.0)).select(*PAIR_COLUMNS)
+    return similar_pairs(messages, within_seconds).where(F.col("similarity") == 1.0)
 
 
 def inbound_bigram_pairs(messages: DataFrame, within_seconds: int = 60) -> DataFrame:
