@@ -206,6 +206,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     ``docs``, ``doc_id, held_out, n_tokens, n_known`` (tokens that occur in training), ``train_tokens``,
     ``base_score`` (from single words with 0.1 added to each count, all unknown words as one) and ``score`` (with
     the word before, backing off to the base).  A null text is an empty one: just its end mark.
+    Fails if there are over about 2**30 distinct words.
     """
     chunks = saved(encode_texts(docs, held_out), "encoded-texts")
     n_tokens = chunks.agg(F.sum("n_tokens")).first()[0] or 0
@@ -216,6 +217,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     sums = words.agg(F.sum("seen").alias("seen"), F.sum("train_tokens").alias("tokens"), F.max("size").alias("size")).first()
     train_tokens, seen, size = sums["tokens"] or 0, sums["seen"] or 0, sums["size"] or 1
     bits = (size << parts_log2).bit_length()
+    if bits > 31:
+        raise ValueError("the texts have more distinct words than a pair of them in 64 bits can tell apart")
 
     def share_of(totals: np.ndarray) -> np.ndarray:
         return (totals + ADDED) / (train_tokens + ADDED * (seen + 1))

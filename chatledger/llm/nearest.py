@@ -10,11 +10,11 @@ compared exactly.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,21 +40,31 @@ def rotation(size: int) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
+def lengths_of(vectors: np.ndarray) -> np.ndarray:
+    """Lengths of vectors, whose squares may be beyond what a number can hold."""
+    most = np.abs(vectors).max(axis=1)
+    return np.minimum(most * np.linalg.norm(vectors / most[:, None], axis=1), np.finfo(float).max)
+
+
 def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Packed signs, lengths, and correction factors (inner products of unit vectors with their codes)."""
     size = vectors.shape[1]
-    lengths = np.linalg.norm(vectors, axis=1)
+    lengths = lengths_of(vectors)
     rotated = (vectors / lengths[:, None]) @ rotation(size)
     return np.packbits(rotated > 0, axis=1), lengths, np.abs(rotated).sum(axis=1) / np.sqrt(size)
 
 
 def bounds(codes: np.ndarray, lengths: np.ndarray, factors: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Least and greatest likely inner products of each query (row) with each coded vector (column)."""
+    """Least and greatest likely inner products of each query (row) with each coded vector (column).
+
+    They are shares of the largest product that the lengths allow, so vectors of any size have bounds.
+    """
     size = queries.shape[1]
+    lengths, queries = lengths / lengths.max(), queries / lengths_of(queries)[:, None]
     signs = np.unpackbits(codes, axis=1, count=size).astype(np.float32) * 2 - 1
     estimate = (queries @ rotation(size)).astype(np.float32) @ signs.T / np.float32(np.sqrt(size)) * (lengths / factors).astype(np.float32)
     off = CONFIDENCE * lengths * np.sqrt(np.maximum(0, 1 / factors**2 - 1) / max(1, size - 1)) + 1e-5 * lengths
-    off = np.linalg.norm(queries, axis=1)[:, None].astype(np.float32) * off.astype(np.float32)
+    off = off.astype(np.float32)
     return estimate - off, estimate + off
 
 
@@ -67,7 +77,7 @@ def index_vectors(vectors: DataFrame, block_size: int = PER_BLOCK) -> DataFrame:
             ids, own = np.array(ids, "<i8")[order], np.stack(own)[order].astype("<f8")
             codes, lengths, factors = encode(own)
             arrays = [a.tobytes() for a in (ids, own, codes, lengths, factors)]
-            return pd.DataFrame([(zlib.crc32(arrays[0]), own.shape[1], *arrays)], columns=["block", "size", "ids", "vectors", "codes", "lengths", "factors"])
+            return pd.DataFrame([(xxhash.xxh64_intdigest(arrays[0]) >> 1, own.shape[1], *arrays)], columns=["block", "size", "ids", "vectors", "codes", "lengths", "factors"])
 
         waiting: dict[int, tuple[list, list]] = {}
         for batch in batches:

@@ -154,8 +154,10 @@ def links(prints: np.ndarray, quarter: np.uint64, reach: int) -> np.ndarray:
 def linked_fingerprints(prints: DataFrame, reach: int) -> DataFrame:
     """Edges ``src, dst`` that connect all distinct values of ``print`` within ``reach`` bits of each other."""
     count = prints.count()
-    drawn = prints.orderBy(F.xxhash64("print"), "print").limit(SAMPLE).toPandas()["print"].to_numpy(np.int64).view(np.uint64)
-    trees = plant(drawn, count, reach)
+    # A share of all hashes, so that about SAMPLE rows come in all, from however many tasks.
+    draw = F.pmod(F.xxhash64("print"), F.lit(1 << 40))
+    drawn = prints.select("print", draw.alias("draw")).where(F.col("draw") < int(min(1, SAMPLE / max(1, count)) * (1 << 40))).toPandas().sort_values(["draw", "print"])
+    trees = plant(drawn["print"].to_numpy(np.int64).view(np.uint64), count, reach)
 
     def to_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
