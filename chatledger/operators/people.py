@@ -1,4 +1,4 @@
-"""Reports about users: who comes back, whom messages no longer reach, and which texts get an answer.
+"""Reports about users: who comes back, whom messages no longer reach, which texts get an answer, and how conversations go.
 
 None of them needs all rows of a user in one task.  Rows are first summed up by day or week, so the busiest user spreads
 over as many tasks as everyone else's days.
@@ -68,3 +68,34 @@ def content_performance(ms: DataFrame, messages: DataFrame, since: str = "2024-0
     marks = ("sent", "delivered", "read", "answered")
     by_id = marked.groupBy("content", "uuid").agg(*[F.bool_or(m).alias(m) for m in marks])
     return by_id.groupBy("content").agg(F.count(F.lit(1)).alias("messages"), *[F.count_if(m).alias(m) for m in marks])
+
+
+def user_lines(messages: DataFrame) -> DataFrame:
+    """``user, line, inbound, uuid, inserted_at`` of each message between a user and a bot line, whoever wrote it."""
+    inbound = F.col("direction") == "inbound"
+    sender, addressee = F.col("masked_from_addr"), F.col("masked_addressees")
+    return messages.where(F.col("direction").isin("inbound", "outbound") & sender.isNotNull() & addressee.isNotNull()).select(
+        F.when(inbound, sender).otherwise(addressee).alias("user"), F.when(inbound, addressee).otherwise(sender).alias("line"), inbound.alias("inbound"), "uuid", "inserted_at")
+
+
+def user_conversations(messages: DataFrame, pause_hours: int = 24) -> DataFrame:
+    """``user, line, started_at, ended_at, started_by_user, inbound_messages, outbound_messages``, one row per conversation.
+
+    A conversation ends where neither side writes for more than ``pause_hours``.  Time is cut into spans of that length:
+    rows of one span always belong together, so only the first and last time of each span are put in order.
+    """
+    pause = pause_hours * 3600 * 1_000_000
+    rows = user_lines(messages).withColumn("span", F.floor(epoch_micros(F.col("inserted_at")) / pause))
+    spans = rows.groupBy("user", "line", "span").agg(
+        F.min("inserted_at").alias("first"), F.max("inserted_at").alias("last"), F.min(F.when(F.col("inbound"), F.col("inserted_at"))).alias("first_inbound"))
+    in_order = Window.partitionBy("user", "line").orderBy("span")
+    gap = epoch_micros(F.col("first")) - epoch_micros(F.lag("last").over(in_order))
+    spans = spans.withColumn("starts", (F.coalesce(gap, F.lit(pause + 1)) > pause).cast("int")).withColumn("number", F.sum("starts").over(in_order))
+    whole = Window.partitionBy("user", "line", "number")
+    spans = spans.select("user", "line", "span", F.min("first").over(whole).alias("started_at"), F.max("last").over(whole).alias("ended_at"), F.min("first_inbound").over(whole).alias("first_inbound"))
+    conversation = ["user", "line", "started_at"]
+    by_id = rows.join(spans, ["user", "line", "span"]).groupBy(*conversation, "uuid").agg(
+        F.bool_or("inbound").alias("inbound"), F.bool_or(~F.col("inbound")).alias("outbound"), F.first("ended_at").alias("ended_at"), F.first("first_inbound").alias("first_inbound"))
+    return by_id.groupBy(*conversation).agg(
+        F.first("ended_at").alias("ended_at"), F.coalesce(F.first("first_inbound") == F.col("started_at"), F.lit(False)).alias("started_by_user"),
+        F.count_if("inbound").alias("inbound_messages"), F.count_if("outbound").alias("outbound_messages"))

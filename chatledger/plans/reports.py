@@ -328,3 +328,8 @@ def content_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def recurring_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of nearly the same wording in all that users write."""
     return clusters.recurring_questions(read_messages(spark, data_dir))
+
+
+def user_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversations of users with bot lines: who starts them, how long they last and how much is said."""
+    return people.user_conversations(read_messages(spark, data_dir))

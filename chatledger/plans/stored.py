@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from chatledger.functions.similarity import register_similarity_functions
 from chatledger.operators import duplicates as dup
-from chatledger.operators import lifecycle, metrics, pairs, quality, quarantine
+from chatledger.operators import history, lifecycle, metrics, pairs, quality, quarantine
 from chatledger.sources import catalog, exports, uploads
 from chatledger.sources.tables import UPLOAD_FILES, read_messages, read_sheet_files, read_statuses, read_table
 
@@ -34,6 +34,7 @@ MESSAGE_STATUS = "message_status"
 ACTIVATION_RATE = "activation_rate"
 QUICK_ANALYTICS = "quick_analytics"
 QUALITY_REPORT = "data_quality_report"
+MESSAGE_HISTORY = "message_history"
 RAW_MESSAGES = "raw_messages"
 RAW_STATUSES = "raw_statuses"
 
@@ -308,6 +309,17 @@ def uploads_to_dashboard(spark: SparkSession, data_dir: str, namespace: str | No
     return spark.table(catalog.qualified(ns, MESSAGE_STATUS))
 
 
+def message_history(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Store every version of each message record in ``upload_files`` as ``message_history``, with the time it held.
+
+    ``valid_from <= t AND (valid_to IS NULL OR t < valid_to)`` gives the messages as the exports up to time ``t`` had them.
+    """
+    table = catalog.qualified(_namespace(spark, namespace), MESSAGE_HISTORY)
+    records = uploads.decode(read_table(spark, data_dir, UPLOAD_FILES)).where((F.col("row_number") > 0) & (F.col("table_name") == RAW_MESSAGES))
+    catalog.load_overwrite(history.record_versions(records.select("file_id", "uploaded_at", "row_number", *uploads.typed(uploads.COLUMNS[RAW_MESSAGES]))), table)
+    return spark.table(table)
+
+
 # --- quarantine ------------------------------------------------------------------
 
 def quarantine_raw_rows(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
