@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -63,15 +64,19 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.open = Node("html", None)
         self.nodes = [self.root]
+        self.depth = 0
+        self.depths: defaultdict[str, list[int]] = defaultdict(list)  # of the open elements with each tag
 
     def _close(self, tags: set[str] | frozenset[str], beyond: set[str] | frozenset[str]) -> None:
-        node = self.open
-        while node.parent and node.tag not in tags:
-            if node.tag in beyond:
-                return
-            node = node.parent
-        if node.parent:
-            self.open = node.parent
+        """Leave the innermost open element with one of ``tags``, unless one of ``beyond`` is further in."""
+        deepest, border = (max((self.depths[t][-1] for t in some if self.depths[t]), default=0) for some in (tags, beyond))
+        if deepest and deepest >= border:
+            self._leave(deepest)
+
+    def _leave(self, depth: int) -> None:
+        while self.depth >= depth:
+            self.depths[self.open.tag].pop()
+            self.open, self.depth = self.open.parent, self.depth - 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
@@ -81,12 +86,13 @@ class _Page(HTMLParser):
         elif tag in BLOCKS:
             self._close({"p"}, {"td", "th", "button", "table"})
         if self.open.tag == "head" and tag not in ("title", "meta", "link", "base", "script", "style", "noscript", "template"):
-            self.open = self.root  # </head> is missing
+            self._leave(1)  # </head> is missing
         node = Node(tag, self.open, *_surrounds(tag, attrs))
         self.open.parts.append(node)
         self.nodes.append(node)
         if tag not in VOID:
-            self.open = node
+            self.open, self.depth = node, self.depth + 1
+            self.depths[tag].append(self.depth)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -152,13 +158,13 @@ def _mark_surrounding(nodes: list[Node]) -> None:
     Names mark an element only if it doesn't hold the page's text: a wrapper may be named after a sidebar beside the article.
     """
     kept = _around_text(nodes) if any(n.named for n in nodes) else set()
+    inside: set[int] = set()
     for node in nodes:  # parents come before their children
+        if node.parent and (node.parent.tag in ("article", "main") or id(node.parent) in inside):
+            inside.add(id(node))
         node.surrounding |= bool(node.named) and id(node) not in kept
         if node.tag == "header":
-            above = node.parent
-            while above and above.tag not in ("article", "main"):
-                above = above.parent
-            node.surrounding = not (above and any(c.tag in HEADINGS for c in node.children()))
+            node.surrounding = not (id(node) in inside and any(c.tag in HEADINGS for c in node.children()))
         node.surrounding |= bool(node.parent and node.parent.surrounding)
 
 
