@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatledger.functions.timeparts import seconds_between, week_key, week_label, whole_units_between
-from chatledger.operators.lifecycle import explode_statuses
+from chatledger.operators.lifecycle import KNOWN_STATUSES, explode_statuses
 from chatledger.operators.pairs import epoch_micros
 from chatledger.operators.ranking import next_value_within_key
 
@@ -133,21 +133,22 @@ def quick_analytics(ms: DataFrame, since: str = DELIVERY_SINCE) -> DataFrame:
     """The three delivery metrics in one table, tagged ``'1'``, ``'2'``, ``'3'``.
 
     The value column is named ``read_msgs_of_non_failed`` in all three; for
-    tag ``'2'`` the ``week`` column holds the latency in hours.
+    tag ``'2'`` the ``week`` column holds the latency in hours.  All three are counted in one pass: every message
+    gives an entry for each count that it belongs to, so ``ms`` is computed once.
     """
-    rate = weekly_read_rate(ms, since).select(
-        F.lit("1").alias("query_type"), F.col("week").cast("long"), F.lit("").alias("status"),
-        F.col("read_msgs_of_non_failed").cast("double"),
-    )
-    latency = read_latency_histogram(ms).select(
-        F.lit("2").alias("query_type"), F.col("time_gap").cast("long").alias("week"), F.lit("").alias("status"),
-        F.col("messages").cast("double").alias("read_msgs_of_non_failed"),
-    )
-    counts = weekly_status_counts(ms, since).select(
-        F.lit("3").alias("query_type"), F.col("week").cast("long"), "status",
-        F.col("message_count").cast("double").alias("read_msgs_of_non_failed"),
-    )
-    return rate.unionByName(latency).unionByName(counts)
+    def entry(query_type: str, week: Column, status: str, read: Column, counts: Column) -> Column:
+        return F.when(counts, F.struct(F.lit(query_type).alias("query_type"), week.cast("long").alias("week"), F.lit(status).alias("status"), read.cast("int").alias("_read")))
+
+    recent, key = _on_or_after("inserted_at", since), week_key("inserted_at")
+    sent, read = F.col("sent_at").isNotNull(), F.col("read_at").isNotNull()
+    entries = F.array_compact(F.array(
+        entry("1", key, "", read, recent & sent), entry("2", whole_units_between("HOUR", "sent_at", "read_at"), "", F.lit(None), sent & read),
+        *[entry("3", key, s, F.lit(None), recent & F.col(f"{s}_at").isNotNull()) for s in KNOWN_STATUSES]))
+    feed = ["query_type", "week", "status"]
+    per_id = ms.where(F.col("direction") == "outbound").select("uuid", F.inline(entries)).groupBy("uuid", *feed).agg(F.max("_read").alias("_read"))
+    ids = F.count("uuid").cast("double")
+    value = F.when(F.col("query_type") == "1", F.try_divide(F.sum("_read").cast("double"), ids)).otherwise(ids)
+    return per_id.groupBy(*feed).agg(value.alias("read_msgs_of_non_failed"))
 
 
 def weekly_user_sketches(ms: DataFrame, since: str = USERS_SINCE, lg_config_k: int = 14) -> DataFrame:
