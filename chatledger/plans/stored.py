@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatledger.functions.similarity import register_similarity_functions
@@ -217,16 +217,21 @@ def append_messages(spark: SparkSession, table: str, batch: DataFrame, statuses:
 
 # --- loads from uploaded exports -----------------------------------------------
 
-def _load_tab(decoded: DataFrame, header_names: DataFrame, text_cols, time_cols,
-              time_parser, table: str) -> int:
-    """Overwrite ``table`` with the decoded rows; returns the number of distinct header names."""
+def _load_tab(decoded: DataFrame, header_names: DataFrame, name: str, time_parser, table: str) -> int:
+    """Overwrite ``table`` with the decoded rows of raw table ``name``; returns the number of distinct header names.
+
+    It has the header columns and no others; the types of those that only some exports have follow from all their values.
+    """
     names = [r.name for r in header_names.select(F.explode("names").alias("name")).distinct().orderBy("name").collect()]
-    known = set(text_cols) | set(time_cols)
-    extras = exports.extra_columns(decoded, names, known)
-    rows = decoded.select(*[F.col("cells").getItem(c).alias(c) for c in text_cols],
-                          *[time_parser(F.col("cells").getItem(c)).alias(c) for c in time_cols],
-                          *extras)
-    catalog.load_overwrite(rows, table)
+    decoded = catalog.checkpoint(decoded)
+    found = uploads.column_types(decoded.withColumn("table_name", F.lit(name)))[name]
+    types = {c: t for c, t in found.items() if c in names} | {c: "string" for c in names if c not in found} or found
+
+    def column(header: str, kind: str) -> Column:
+        text = F.col("cells").getItem(header)
+        return (time_parser(text) if kind == "timestamp_ntz" else text.cast(kind)).alias(header)
+
+    catalog.load_overwrite(decoded.select(*[column(*of) for of in types.items()]), table)
     return len(names)
 
 
@@ -244,13 +249,10 @@ def load_workbooks(spark: SparkSession, data_dir: str, namespace: str | None = N
     ns = _namespace(spark, namespace)
     files = read_sheet_files(spark, data_dir)
     loaded = []
-    for tab, name, text_cols, time_cols in (
-        ("Messages", RAW_MESSAGES, exports.MESSAGE_TEXT_COLUMNS, exports.MESSAGE_TIME_COLUMNS),
-        ("Statuses", RAW_STATUSES, exports.STATUS_TEXT_COLUMNS, exports.STATUS_TIME_COLUMNS),
-    ):
+    for tab, name in (("Messages", RAW_MESSAGES), ("Statuses", RAW_STATUSES)):
         table = catalog.qualified(ns, name)
         n_cols = _load_tab(exports.decode_workbooks(files, tab), exports.workbook_header_names(files, tab),
-                           text_cols, time_cols, exports.timestamp_from_serial, table)
+                           name, exports.timestamp_from_serial, table)
         loaded.append((name, table, n_cols))
     return _shape_report(spark, loaded)
 
@@ -260,13 +262,10 @@ def load_csv_exports(spark: SparkSession, data_dir: str, namespace: str | None =
     ns = _namespace(spark, namespace)
     files = read_sheet_files(spark, data_dir)
     loaded = []
-    for tab, name, text_cols, time_cols in (
-        ("Messages", RAW_MESSAGES, exports.MESSAGE_TEXT_COLUMNS, exports.MESSAGE_TIME_COLUMNS),
-        ("Statuses", RAW_STATUSES, exports.STATUS_TEXT_COLUMNS, exports.STATUS_TIME_COLUMNS),
-    ):
+    for tab, name in (("Messages", RAW_MESSAGES), ("Statuses", RAW_STATUSES)):
         table = catalog.qualified(ns, name)
         n_cols = _load_tab(exports.decode_csv(files, tab), exports.csv_header_names(files, tab),
-                           text_cols, time_cols, exports.timestamp_from_text, table)
+                           name, exports.timestamp_from_text, table)
         loaded.append((name, table, n_cols))
     return _shape_report(spark, loaded)
 

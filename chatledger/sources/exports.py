@@ -289,11 +289,6 @@ def typed_rows(decoded: DataFrame, text_columns, time_columns, time_parser) -> D
     )
 
 
-def extra_columns(decoded: DataFrame, names: list[str], known) -> list[Column]:
-    """Text columns for header names other than ``known`` (NULL where a file lacks them)."""
-    return [F.col("cells").getItem(n).alias(n) for n in names if n not in known]
-
-
 def csv_messages(sheet_files: DataFrame) -> DataFrame:
     """Typed message rows of every CSV export of the Messages tab."""
     return typed_rows(decode_csv(sheet_files, "Messages"), MESSAGE_TEXT_COLUMNS, MESSAGE_TIME_COLUMNS,

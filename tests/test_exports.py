@@ -83,6 +83,9 @@ def workbook_bytes(tabs: dict, inline=False):
                    f"{rels}</Relationships>")
         for i, xml in enumerate(sheets.values(), start=1):
             z.writestr(f"xl/worksheets/sheet{i}.xml", xml)
+        z.writestr("xl/styles.xml",  # style 1 shows a date with its time
+                   '<styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+                   '<cellXfs><xf numFmtId="0"/><xf numFmtId="22"/></cellXfs></styleSheet>')
         items = "".join(f'<si><t xml:space="preserve">{escape(s)}</t></si>' for s in shared)
         z.writestr("xl/sharedStrings.xml",
                    f'<sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">{items}</sst>')

@@ -1,5 +1,6 @@
 """Stored-table jobs: create-once, flag steps, rerunnable refresh, late-status merge, append, loads."""
 
+import datetime as dt
 import os
 import uuid
 from collections import Counter
@@ -13,6 +14,7 @@ from chatledger.plans import plain_sql, stored
 from chatledger.sources import catalog
 from chatledger.sources.tables import read_messages, read_statuses
 from rowcompare import assert_same_rows
+from test_exports import csv_bytes, workbook_bytes
 
 CUTOFF = "2024-07-01 00:00:00"
 
@@ -114,6 +116,25 @@ def test_loads_are_full_refreshes(spark, sf001, ns, job):
     assert shape["raw_messages"][1] >= 6
 
 
+@pytest.mark.parametrize("kind", ["xlsx", "csv"])
+def test_loads_find_the_types_of_further_columns(spark, ns, tmp_path, kind):
+    # Invented exports, the second without the further columns.
+    noon = dt.datetime(2024, 5, 1, 12)
+    header, row = ["uuid", "inserted_at", "retry_count", "reviewed_at", "notes"], ["a", noon, "3", noon, "12b"]
+    messages, statuses = (header, [row]), (["message_uuid", "status"], [["a", "sent"]])
+    if kind == "csv":
+        files = [("Messages", csv_bytes(*messages)), ("Messages", csv_bytes(["uuid"], [["b"]])), ("Statuses", csv_bytes(*statuses))]
+    else:
+        files = [(None, workbook_bytes({"Messages": messages, "Statuses": statuses})), (None, workbook_bytes({"Messages": (["uuid"], [["b"]])}))]
+    rows = [(i, str(i), kind, tab, bytearray(body), noon) for i, (tab, body) in enumerate(files)]
+    spark.createDataFrame(rows, "file_id long, path string, format string, tab string, body binary, exported_at timestamp_ntz").write.parquet(f"{tmp_path}/data/sheet_files.parquet")
+    load = stored.load_csv_exports if kind == "csv" else stored.load_workbooks
+    assert rows_of(load(spark, f"{tmp_path}/data", ns)) == [("raw_messages", 2, 5), ("raw_statuses", 1, 2)]
+    table = spark.table(f"{ns}.raw_messages")
+    assert dict(table.dtypes) == {"uuid": "string", "inserted_at": "timestamp_ntz", "retry_count": "bigint", "reviewed_at": "timestamp_ntz", "notes": "string"}
+    assert rows_of(table.select(*header)) == [("a", noon, 3, noon, "12b"), ("b", None, None, None, None)]
+
+
 def test_sql_similarity_functions_job(spark, sf001):
     out = stored.sql_similarity_functions(spark, sf001)
     pairs_n = pairs.similar_pairs(read_messages(spark, sf001)).count()
