@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatledger.functions.similarity import word_set
 from chatledger.functions.timeparts import week_label, whole_units_between
 from chatledger.operators.components import connected_components
-from chatledger.operators.pairs import epoch_micros, similar_pairs
+from chatledger.operators.pairs import near_in_conversation, similar_pairs
 from chatledger.operators.updates import add_column_if_missing, backfill_nulls, update_where
 
 
@@ -43,15 +42,8 @@ def repeated_copies(messages: DataFrame, within_seconds: int = 600) -> DataFrame
     row, so a burst of equal texts takes time in proportion to its length.
     """
     width = (within_seconds + 1) * 1_000_000
-    keys = ["masked_from_addr", "masked_addressees"]
-    at = epoch_micros(F.col("inserted_at"))
-    rows = messages.where(" AND ".join(f"{c} IS NOT NULL" for c in [*keys, "content", "inserted_at"])).select(
-        "uuid", *keys, "content", at.alias("at"), F.floor(at / width).alias("stretch"))
-    # Most messages have no other one near them in their conversation; their words don't matter.
-    n = F.count(F.lit(1))
-    near = rows.groupBy(*keys, "stretch").agg(n.alias("n")).select(*keys, F.explode(F.array(*[F.struct((F.col("stretch") + i).alias("stretch"), "n") for i in (-1, 0, 1)])).alias("s"))
-    near = near.groupBy(*keys, "s.stretch").agg(F.sum("s.n").alias("n")).where("n > 1")
-    rows = rows.join(near, [*keys, "stretch"], "left_semi").withColumn("words", F.md5(word_set("content").cast("binary")))
+    keys = ["masked_from_addr", "masked_addressees", "span"]
+    rows = near_in_conversation(messages, within_seconds)
     # In the next stretch a message counts up to the last moment at which it is still close enough.
     own, before = (F.struct((F.col("stretch") + i).alias("stretch"), (F.col("at") + i * (width - 1)).alias("at"), F.lit(i == 0).alias("own")) for i in (0, 1))
     rows = rows.select("uuid", *keys, "words", F.inline(F.array(own, before)))

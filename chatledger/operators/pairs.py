@@ -23,10 +23,10 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatledger.functions.similarity import jaccard
+from chatledger.functions.similarity import jaccard, word_set
 from chatledger.functions.timeparts import micros_between, whole_units_between
 
 PAIR_COLUMNS = ("uuid_1", "uuid_2", "content_1", "content_2", "similarity", "time_1", "time_2")
@@ -92,6 +92,26 @@ def similar_pairs(messages: DataFrame, within_seconds: int = 600, scorer: str =
     return scored_pairs(messages, ("masked_from_addr", "masked_addressees"), within_seconds, scorer)
 
 
+def near_in_conversation(messages: DataFrame, within_seconds: int = 600) -> DataFrame:
+    """Messages with text that have another one close enough in their conversation, with a digest of their ``words``.
+
+    Conversations are cut into ``span``s of some hours, and a message that reaches into the next span stands there as well,
+    with ``own`` FALSE.  So any two close messages meet in the later one's span.  All that follows can group by conversation,
+    span and further columns without moving the texts again.  Only the texts that are left are taken apart into words.
+    """
+    width = (within_seconds + 1) * 1_000_000
+    keys = ["masked_from_addr", "masked_addressees"]
+    at = epoch_micros(F.col("inserted_at"))
+    first, last = (F.floor((at + reach) / (24 * width)) for reach in (0, width - 1))
+    rows = messages.where(" AND ".join(f"{c} IS NOT NULL" for c in [*keys, "content", "inserted_at"])).select(
+        "uuid", *keys, "content", "inserted_at", F.explode(F.array_distinct(F.array(first, last))).alias("span"))
+    in_order = Window.partitionBy(*keys, "span").orderBy("inserted_at")
+    timed = rows.withColumns({"before": F.lag("inserted_at").over(in_order), "after": F.lead("inserted_at").over(in_order)})
+    return timed.where((at - epoch_micros(F.col("before")) < width) | (epoch_micros(F.col("after")) - at < width)).select(
+        "uuid", *keys, "content", "inserted_at", at.alias("at"), "span", (F.col("span") == first).alias("own"),
+        F.floor(at / width).alias("stretch"), F.md5(word_set("content").cast("binary")).alias("words"))
+
+
 def copy_pairs(messages: DataFrame, within_seconds: int = 600) -> DataFrame:
     """The rows of :func:`similar_pairs` with a word score of exactly 1.
 

@@ -17,14 +17,18 @@ def ids(df):
     return sorted(r["uuid"] for r in df.collect())
 
 
-def test_same_ids_as_all_pairs(spark):
+def mixed_messages(spark):
     rng = random.Random(9)
     gaps = [0, 1, 599, 600, 600.999999, 601, 601.5, 1201, 1202]
     rows, at = [], START
     for i in range(1500):
         at = START + dt.timedelta(seconds=rng.choice(gaps)) if i % 40 == 0 else at + dt.timedelta(seconds=rng.choice(gaps) * rng.choice([0, 1, 0.5]))
         rows.append((f"m{rng.randrange(900)}", rng.choice("ab"), rng.choice(["l", None, "l"]), rng.choice(["Hi there", "there hi hi", "no", None, ""]), at))
-    messages = spark.createDataFrame(rows, SCHEMA)
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+def test_same_ids_as_all_pairs(spark):
+    messages = mixed_messages(spark)
     expected = ids(dup.repeated_message_ids(pairs.similar_pairs(messages)))
     assert len(expected) > 200
     assert ids(dup.find_repeats(messages)) == expected
@@ -40,3 +44,8 @@ def test_a_burst_of_equal_texts_takes_time_in_proportion(spark):
 
     seconds(1_000)
     assert seconds(200_000) < 40 * max(0.5, seconds(10_000))  # all pairs would take 400 times as long
+
+
+def test_texts_move_once_in_the_search_for_repeats(spark):
+    plan = dup.find_repeats(mixed_messages(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the messages, then the ids found
