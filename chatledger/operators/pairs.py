@@ -115,9 +115,15 @@ def near_in_conversation(messages: DataFrame, within_seconds: int = 600) -> Data
 def copy_pairs(messages: DataFrame, within_seconds: int = 600) -> DataFrame:
     """The rows of :func:`similar_pairs` with a word score of exactly 1.
 
-    Comparing sets of words as a join key would take apart the text of every message; few have another one near them.
+    Each text near another one is taken apart once, and only messages with the same words are paired.
     """
-    return similar_pairs(messages, within_seconds).where(F.col("similarity") == 1.0)
+    rows = near_in_conversation(messages, within_seconds)
+    same = ["masked_from_addr", "masked_addressees", "span", "words", "stretch"]
+    earlier, later = (
+        frame.select(*same[:-1], stretch.alias("stretch"), *[F.col(c).alias(f"{name}_{side}") for c, name in (("uuid", "uuid"), ("content", "content"), ("inserted_at", "time"))])
+        for frame, stretch, side in ((rows, F.explode(F.array(F.col("stretch"), F.col("stretch") + 1)), 1), (rows.where("own"), F.col("stretch"), 2)))
+    close = (F.col("uuid_1") != F.col("uuid_2")) & (F.col("time_1") < F.col("time_2")) & (whole_units_between("SECOND", "time_1", "time_2") <= within_seconds)
+    return earlier.join(later, same).where(close).withColumn("similarity", F.lit(1.0)).select(*PAIR_COLUMNS)
 
 
 def inbound_bigram_pairs(messages: DataFrame, within_seconds: int = 60) -> DataFrame:

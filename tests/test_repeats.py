@@ -49,3 +49,22 @@ def test_a_burst_of_equal_texts_takes_time_in_proportion(spark):
 def test_texts_move_once_in_the_search_for_repeats(spark):
     plan = dup.find_repeats(mixed_messages(spark))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2  # the messages, then the ids found
+
+
+def test_copy_pairs_are_all_pairs_with_the_same_words(spark):
+    messages = mixed_messages(spark)
+    expected = sorted(map(tuple, pairs.similar_pairs(messages).where("similarity = 1").collect()))
+    assert len(expected) > 200
+    assert sorted(map(tuple, pairs.copy_pairs(messages).collect())) == expected
+
+
+def test_different_texts_close_together_are_not_compared_pair_by_pair(spark):
+    def seconds(n):
+        busy = spark.range(n).select(F.col("id").cast("string").alias("uuid"), F.lit("a").alias("masked_from_addr"), F.lit("l").alias("masked_addressees"),
+                                     F.concat(F.lit("lesson "), F.col("id")).alias("content"), (F.lit(START).cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("id") / 100)).alias("inserted_at"))
+        start = time.time()
+        assert pairs.copy_pairs(busy).count() == 0
+        return time.time() - start
+
+    seconds(100)
+    assert seconds(20_000) < 10 * max(0.5, seconds(1_000))  # all pairs would take 400 times as long
